@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from casepanel.functions import month_start, ratio, season, week_start, weekend_flag
 
-_DAY = F.unix_date(F.col("date"))
+def _day():
+    return F.unix_date(F.col("date"))
 
 
 def _by_country_days(lower: int, upper: int = 0):
-    return (Window.partitionBy("country").orderBy(_DAY.cast("bigint"))
+    return (Window.partitionBy("country").orderBy(_day().cast("bigint"))
             .rangeBetween(lower, upper))
 
 
@@ -67,7 +68,7 @@ def world_daily(current: DataFrame) -> DataFrame:
 
 def peak_day(current: DataFrame) -> DataFrame:
     """Largest daily count per country and the earliest day it occurred."""
-    best = F.max(F.struct(F.col("confirmed"), (-_DAY).alias("neg_day")))
+    best = F.max(F.struct(F.col("confirmed"), (-_day()).alias("neg_day")))
     return (current.groupBy("country").agg(best.alias("b"))
             .select("country", F.date_from_unix_date(-F.col("b.neg_day")).alias("peak_date"),
                     F.col("b.confirmed").alias("peak_confirmed")))
