@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casepanel.functions import ratio, round_half_away
+from casepanel.functions import integer_ratio, ratio, round_half_away
 
 # Capital cities whose spelling in the country profile differs from the weather source:
 # profile spelling -> weather spelling.  The entry for Luxembourg is truncated at the source.
@@ -141,5 +141,5 @@ def religion_share(religions: DataFrame, crosswalk: DataFrame, population: DataF
     joined = (rel.join(names, rel["country"] == names["formal_name"], "left")
               .join(pop, F.col("case_name") == pop["pop_country"], "left"))
     return joined.select(F.col("case_name").alias("country"), "religion",
-                         ratio(rel["population"], "total_pop", 100).alias("believer_percentage"),
+                         integer_ratio(rel["population"], "total_pop", 100).alias("believer_percentage"),
                          rel["population"].alias("rel_pop"), "total_pop")

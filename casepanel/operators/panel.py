@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casepanel.functions import ratio
+from casepanel.functions import integer_ratio, season, weekend_flag
 from casepanel.operators import cases as case_ops
 from casepanel.operators import dimensions as dims
 from casepanel.operators import testing, weather
@@ -70,10 +70,17 @@ def assemble_panel(current: DataFrame, tests: DataFrame, lookup: DataFrame, coun
                    economies: DataFrame, life: DataFrame, religions: DataFrame,
                    weather_rows: DataFrame, gdp_year: int = 2020, religion_year: int = 2020,
                    start_year: int = 1965, end_year: int = 2015, aliases: dict | None = None,
-                   include_calendar: bool = False) -> DataFrame:
-    """Join an already built current case table with the seven other sources."""
-    from casepanel.functions import season, weekend_flag
+                   include_calendar: bool = False, with_religion: bool = True) -> DataFrame:
+    """Join an already built current case table with the seven other sources.
 
+    Rates are computed as soon as their inputs are present, before the joins that repeat rows,
+    so each is evaluated once per distinct input rather than once per output row.
+
+    ``with_religion=False`` leaves out the religion join: ``religion`` and
+    ``believer_percentage`` are NULL and each row appears once instead of once per religion.
+    Every report de-duplicates or takes maxima before it aggregates, so for them the result is
+    the same and the largest join of the plan is skipped.
+    """
     attrs = country_attributes(lookup, countries, economies, life, gdp_year, start_year,
                                end_year, aliases)
     series = testing.testing_series(tests).select(
@@ -82,31 +89,31 @@ def assemble_panel(current: DataFrame, tests: DataFrame, lookup: DataFrame, coun
     days = weather.city_day_weather(weather_rows).select(
         F.col("date").alias("w_date"), F.col("city").alias("w_city"), "avg_temp", "max_gust",
         "hours_rain", "humidity")
-    xwalk = dims.country_crosswalk(lookup, countries)
-    shares = dims.religion_share(religions, xwalk, dims.country_population(lookup),
-                                 religion_year).select(
-        F.col("country").alias("r_country"), "religion", "believer_percentage")
 
     facts = current.select("date", "country", "confirmed")
-    with_attrs = facts.join(attrs, facts["country"] == attrs["case_name"], "left")
+    with_attrs = (facts.join(attrs, facts["country"] == attrs["case_name"], "left")
+                  .withColumn("conf_per_mil", integer_ratio("confirmed", "population", 1_000_000)))
     # Tests attach through the crosswalk: a case country without a crosswalk row gets none.
-    with_tests = with_attrs.join(
+    with_tests = (with_attrs.join(
         series,
         (with_attrs["date"] == series["t_date"]) & (with_attrs["country"] == series["t_country"])
         & with_attrs["case_name"].isNotNull(),
         "left")
-    with_weather = with_tests.join(
+        .withColumn("test_per_mil", integer_ratio("tests_performed", "population", 1_000_000)))
+    full = with_tests.join(
         days, (with_tests["date"] == days["w_date"]) & (with_tests["capital_city"] == days["w_city"]),
         "left")
-    full = with_weather.join(shares, with_weather["case_name"] == shares["r_country"], "left")
-
-    columns = [
-        "date", "country", "confirmed",
-        ratio("confirmed", "population", 1_000_000).alias("conf_per_mil"),
-        "entity", "tests_performed",
-        ratio("tests_performed", "population", 1_000_000).alias("test_per_mil"),
-        *PANEL_COLUMNS[7:],
-    ]
+    if with_religion:
+        xwalk = dims.country_crosswalk(lookup, countries)
+        shares = dims.religion_share(religions, xwalk, dims.country_population(lookup),
+                                     religion_year).select(
+            F.col("country").alias("r_country"), "religion", "believer_percentage")
+        full = full.join(shares, full["case_name"] == shares["r_country"], "left")
+    else:
+        full = full.select("*", F.lit(None).cast("string").alias("religion"),
+                           F.lit(None).cast("double").alias("believer_percentage"))
+
+    columns = list(PANEL_COLUMNS)
     if include_calendar:
         columns += [weekend_flag("date").alias("weekend"), season("date").alias("season")]
     return full.select(*columns)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casepanel.functions import like_ignore_case, ratio, ratio_hundredths
+from casepanel.functions import integer_ratio, integer_ratio_hundredths, like_ignore_case
 from casepanel.operators.ranking import number_rows
 
 
@@ -43,8 +43,8 @@ def totals_per_million(panel: DataFrame, count_cases_once: bool = False) -> Data
     pops = panel.select("country", "population").distinct()
     joined = pops.join(sums, "country", "left")
     return joined.select("country",
-                         ratio("case_total", "population", 1_000_000).alias("conf_per_mil"),
-                         ratio("test_total", "population", 1_000_000).alias("tests_per_mil"))
+                         integer_ratio("case_total", "population", 1_000_000).alias("conf_per_mil"),
+                         integer_ratio("test_total", "population", 1_000_000).alias("tests_per_mil"))
 
 
 def affected_rank(panel: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def affected_rank(panel: DataFrame) -> DataFrame:
     per_country = (panel.select("date", "country", "confirmed", "population").distinct()
                    .groupBy("country")
                    .agg(F.sum("confirmed").alias("confirmed"), F.max("population").alias("population"))
-                   .withColumn("affected_population_perc", ratio("confirmed", "population", 100)))
+                   .withColumn("affected_population_perc", integer_ratio("confirmed", "population", 100)))
     ranked = number_rows(per_country, [F.col("affected_population_perc").desc_nulls_last(),
                                        F.col("country").asc()], "affected_rank")
     return ranked.select("affected_rank", "country", "confirmed", "population",
@@ -101,7 +101,7 @@ def world_share(panel: DataFrame) -> DataFrame:
     totals = cases.unionByName(people).agg(F.sum("c").alias("world_confirmed"),
                                            F.sum("p").alias("world_population"))
     return totals.select("world_confirmed", "world_population",
-                         ratio("world_confirmed", "world_population", 100).alias("affected_perc"))
+                         integer_ratio("world_confirmed", "world_population", 100).alias("affected_perc"))
 
 
 def cases_vs_density(panel: DataFrame, round_first: bool = True) -> DataFrame:
@@ -116,9 +116,9 @@ def cases_vs_density(panel: DataFrame, round_first: bool = True) -> DataFrame:
                         "population_density").distinct()
     joined = totals.join(attrs, totals["country"] == attrs["b_country"], "left")
     if round_first:
-        perc = ratio_hundredths("confirmed", "population", 1).cast("double")
+        perc = integer_ratio_hundredths("confirmed", "population", 1).cast("double")
     else:
-        perc = ratio("confirmed", "population", 100)
+        perc = integer_ratio("confirmed", "population", 100)
     return joined.select("country", "confirmed", "population",
                          perc.alias("affected_population_perc"), "population_density")
 
@@ -134,7 +134,7 @@ def cases_vs_development(panel: DataFrame) -> DataFrame:
     totals = base.groupBy("country").agg(F.sum("confirmed").alias("confirmed"))
     attrs = base.select(F.col("country").alias("b_country"), *DEVELOPMENT_COLUMNS).distinct()
     joined = totals.join(attrs, totals["country"] == attrs["b_country"], "left")
-    return joined.select("country", ratio("confirmed", "population", 1_000_000).alias("conf_per_mil"),
+    return joined.select("country", integer_ratio("confirmed", "population", 1_000_000).alias("conf_per_mil"),
                          *DEVELOPMENT_COLUMNS[1:])
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casepanel.functions import month_start, ratio, season, week_start, weekend_flag
+from casepanel.functions import integer_ratio, month_start, season, week_start, weekend_flag
 
 def _day():
     return F.unix_date(F.col("date"))
@@ -58,7 +58,7 @@ def incidence(current: DataFrame, lookup: DataFrame, days: int = 14,
     sums = current.select("date", "country", F.sum("confirmed").over(w).alias("cases_14d"))
     return (sums.join(pop, "country", "left")
             .select("date", "country", "cases_14d", "population",
-                    ratio("cases_14d", "population", per).alias("rate_14d")))
+                    integer_ratio("cases_14d", "population", per).alias("rate_14d")))
 
 
 def world_daily(current: DataFrame) -> DataFrame:
@@ -178,7 +178,7 @@ def test_positivity(current: DataFrame, tests: DataFrame,
               .groupBy("country", "date").agg(F.max("tests_performed").alias("tests")))
     return (current.join(counts, ["country", "date"], "inner")
             .select("date", "country", "confirmed", "tests",
-                    ratio("confirmed", "tests", 100).alias("positivity_pct")))
+                    integer_ratio("confirmed", "tests", 100).alias("positivity_pct")))
 
 
 def outlier_days(current: DataFrame, k: float = 5.0) -> DataFrame:

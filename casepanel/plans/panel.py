@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casepanel.functions import ratio
+from casepanel.functions import integer_ratio
 from casepanel.operators import cases as case_ops
 from casepanel.operators import dimensions as dims
 from casepanel.operators import panel as panel_ops
@@ -23,6 +23,12 @@ def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_ops.build_panel(read_sources(spark, data_dir))
 
 
+def _report_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel as the reports read it: every report de-duplicates first, so the rows repeated
+    once per religion add nothing to them and the religion join is left out."""
+    return panel_ops.build_panel(read_sources(spark, data_dir), with_religion=False)
+
+
 def store_built_panel(panel: DataFrame, path: str) -> DataFrame:
     """Write the panel as a new table (never over an existing one) and read it back."""
     write_new_table(panel, path, sort_by=PANEL_SORT)
@@ -39,43 +45,43 @@ def report_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_cases_vs_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cases_vs_weather(build_panel(spark, data_dir))
+    return reports.cases_vs_weather(_report_panel(spark, data_dir))
 
 
 def report_totals_per_million(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.totals_per_million(build_panel(spark, data_dir))
+    return reports.totals_per_million(_report_panel(spark, data_dir))
 
 
 def report_total_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.total_cases(build_panel(spark, data_dir))
+    return reports.total_cases(_report_panel(spark, data_dir))
 
 
 def report_affected_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.affected_rank(build_panel(spark, data_dir))
+    return reports.affected_rank(_report_panel(spark, data_dir))
 
 
 def report_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_countries(build_panel(spark, data_dir), 10)
+    return reports.top_countries(_report_panel(spark, data_dir), 10)
 
 
 def report_daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_change(build_panel(spark, data_dir), "cze%")
+    return reports.daily_change(_report_panel(spark, data_dir), "cze%")
 
 
 def report_world_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.world_share(build_panel(spark, data_dir))
+    return reports.world_share(_report_panel(spark, data_dir))
 
 
 def report_cases_vs_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cases_vs_density(build_panel(spark, data_dir))
+    return reports.cases_vs_density(_report_panel(spark, data_dir))
 
 
 def report_cases_vs_development(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cases_vs_development(build_panel(spark, data_dir))
+    return reports.cases_vs_development(_report_panel(spark, data_dir))
 
 
 def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.country_summary(build_panel(spark, data_dir))
+    return reports.country_summary(_report_panel(spark, data_dir))
 
 
 def per_million_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,5 +97,5 @@ def per_million_rates(spark: SparkSession, data_dir: str) -> DataFrame:
                            & (current["country"] == series["t_country"]), "left")
               .join(pop, current["country"] == pop["p_country"], "left"))
     return joined.select("date", "country", "confirmed", "entity", "tests_performed", "population",
-                         ratio("confirmed", "population", 1_000_000).alias("conf_per_mil"),
-                         ratio("tests_performed", "population", 1_000_000).alias("test_per_mil"))
+                         integer_ratio("confirmed", "population", 1_000_000).alias("conf_per_mil"),
+                         integer_ratio("tests_performed", "population", 1_000_000).alias("test_per_mil"))
