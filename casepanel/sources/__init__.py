@@ -2,7 +2,8 @@
 
 from casepanel.sources.schemas import SOURCE_SCHEMAS, SOURCE_NAMES
 from casepanel.sources.tables import read_source, read_sources, read_source_stream
-from casepanel.sources.sinks import write_new_table, read_table
+from casepanel.sources.sinks import (is_complete, path_exists, read_table, replace_partitions,
+                                     write_new_table)
 
 __all__ = ["SOURCE_SCHEMAS", "SOURCE_NAMES", "read_source", "read_sources", "read_source_stream",
-           "write_new_table", "read_table"]
+           "write_new_table", "read_table", "path_exists", "is_complete", "replace_partitions"]
