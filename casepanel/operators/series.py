@@ -181,6 +181,22 @@ def test_positivity(current: DataFrame, tests: DataFrame,
                     integer_ratio("confirmed", "tests", 100).alias("positivity_pct")))
 
 
+def positivity_window(daily: DataFrame, days: int = 7) -> DataFrame:
+    """Positivity over the ``days`` calendar days ending at each row of ``daily``.
+
+    ``daily`` holds one row per (country, date) with ``confirmed`` and ``tests`` (the output of
+    :func:`test_positivity`).  Summing both counts over the window before dividing smooths the
+    day-to-day noise of the daily ratio and bridges days without a test report.  The window is
+    partitioned by country; each partition holds at most one row per day.
+    """
+    w = _by_country_days(-(days - 1))
+    sums = daily.select("date", "country",
+                        F.sum("confirmed").over(w).alias("cases_7d"),
+                        F.sum("tests").over(w).alias("tests_7d"),
+                        F.count(F.lit(1)).over(w).alias("days_7d"))
+    return sums.withColumn("positivity_7d_pct", integer_ratio("cases_7d", "tests_7d", 100))
+
+
 def outlier_days(current: DataFrame, k: float = 5.0) -> DataFrame:
     """Rows whose count is more than ``k`` median absolute deviations from the country median.
 

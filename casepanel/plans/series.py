@@ -75,5 +75,11 @@ def test_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
                                   read_source(spark, data_dir, "daily_tests"))
 
 
+def tests_7day_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive share of tests over the 7 days ending at each day with cases and tests."""
+    daily = series.test_positivity(_current(spark, data_dir), read_source(spark, data_dir, "daily_tests"))
+    return series.positivity_window(daily)
+
+
 def tests_asof_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.tests_asof(_current(spark, data_dir), read_source(spark, data_dir, "daily_tests"))
