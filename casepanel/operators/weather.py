@@ -126,6 +126,26 @@ def monthly_climate(weather: DataFrame) -> DataFrame:
                  F.avg("humidity_pct").alias("mean_humidity")))
 
 
+def anomaly_days(daily: DataFrame, k: float = 3.0) -> DataFrame:
+    """City days whose mean temperature lies more than ``k`` sample standard deviations from the
+    city's mean for the same calendar month (pooled over all years).
+
+    ``daily`` has one row per (date, city) with ``avg_temp`` (as from :func:`daytime_avg_temp`),
+    so each city contributes at most one row per day and the monthly statistics table has one
+    row per city and month.  Months with a single day or no spread flag nothing.
+    """
+    days = daily.where(F.col("avg_temp").isNotNull()).withColumn("month", F.month("date"))
+    climate = days.groupBy("city", "month").agg(
+        F.avg("avg_temp").alias("month_mean"),
+        F.stddev_samp("avg_temp").alias("month_sd"),
+        F.count(F.lit(1)).alias("month_days"))
+    gap = F.col("avg_temp") - F.col("month_mean")
+    return (days.join(climate, ["city", "month"])
+            .where((F.col("month_sd") > 0) & (F.abs(gap) > F.lit(k) * F.col("month_sd")))
+            .select("date", "city", "avg_temp", "month_mean", "month_sd",
+                    (gap / F.col("month_sd")).alias("z_score"), "month_days"))
+
+
 def capital_weather_coverage(profile: DataFrame, weather: DataFrame) -> DataFrame:
     """Days of weather each country's (recoded) capital has."""
     days = (weather.where(F.col("city").isNotNull()).select("city", "date").dropDuplicates()

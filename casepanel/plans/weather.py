@@ -29,6 +29,11 @@ def daytime_avg_temp(spark: SparkSession, data_dir: str) -> DataFrame:
     return wx.daytime_avg_temp(_weather(spark, data_dir), "06:00", "18:00")
 
 
+def weather_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daytime means far from the city's usual value for the month, for checking the source."""
+    return wx.anomaly_days(wx.daytime_avg_temp(_weather(spark, data_dir), "06:00", "18:00"))
+
+
 def rain_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return wx.rain_hours(_weather(spark, data_dir), 3)
 
