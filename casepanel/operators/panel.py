@@ -70,7 +70,8 @@ def assemble_panel(current: DataFrame, tests: DataFrame, lookup: DataFrame, coun
                    economies: DataFrame, life: DataFrame, religions: DataFrame,
                    weather_rows: DataFrame, gdp_year: int = 2020, religion_year: int = 2020,
                    start_year: int = 1965, end_year: int = 2015, aliases: dict | None = None,
-                   include_calendar: bool = False, with_religion: bool = True) -> DataFrame:
+                   include_calendar: bool = False, with_religion: bool = True,
+                   with_tests: bool = True) -> DataFrame:
     """Join an already built current case table with the seven other sources.
 
     Rates are computed as soon as their inputs are present, before the joins that repeat rows,
@@ -80,6 +81,10 @@ def assemble_panel(current: DataFrame, tests: DataFrame, lookup: DataFrame, coun
     ``believer_percentage`` are NULL and each row appears once instead of once per religion.
     Every report de-duplicates or takes maxima before it aggregates, so for them the result is
     the same and the largest join of the plan is skipped.
+
+    ``with_tests=False`` likewise leaves out the test join (``entity``, ``tests_performed`` and
+    ``test_per_mil`` are NULL).  That join only repeats rows, so reports that read no test column
+    and de-duplicate first give the same result without its shuffle on (date, country).
     """
     attrs = country_attributes(lookup, countries, economies, life, gdp_year, start_year,
                                end_year, aliases)
@@ -93,16 +98,21 @@ def assemble_panel(current: DataFrame, tests: DataFrame, lookup: DataFrame, coun
     facts = current.select("date", "country", "confirmed")
     with_attrs = (facts.join(attrs, facts["country"] == attrs["case_name"], "left")
                   .withColumn("conf_per_mil", integer_ratio("confirmed", "population", 1_000_000)))
-    # Tests attach through the crosswalk: a case country without a crosswalk row gets none.
-    with_tests = (with_attrs.join(
-        series,
-        (with_attrs["date"] == series["t_date"]) & (with_attrs["country"] == series["t_country"])
-        & with_attrs["case_name"].isNotNull(),
-        "left")
-        .withColumn("test_per_mil", integer_ratio("tests_performed", "population", 1_000_000)))
-    full = with_tests.join(
-        days, (with_tests["date"] == days["w_date"]) & (with_tests["capital_city"] == days["w_city"]),
-        "left")
+    if with_tests:
+        # Tests attach through the crosswalk: a case country without a crosswalk row gets none.
+        with_tests_df = (with_attrs.join(
+            series,
+            (with_attrs["date"] == series["t_date"]) & (with_attrs["country"] == series["t_country"])
+            & with_attrs["case_name"].isNotNull(),
+            "left")
+            .withColumn("test_per_mil", integer_ratio("tests_performed", "population", 1_000_000)))
+    else:
+        with_tests_df = with_attrs.select("*", F.lit(None).cast("string").alias("entity"),
+                                          F.lit(None).cast("bigint").alias("tests_performed"),
+                                          F.lit(None).cast("double").alias("test_per_mil"))
+    full = with_tests_df.join(
+        days, (with_tests_df["date"] == days["w_date"])
+        & (with_tests_df["capital_city"] == days["w_city"]), "left")
     if with_religion:
         xwalk = dims.country_crosswalk(lookup, countries)
         shares = dims.religion_share(religions, xwalk, dims.country_population(lookup),

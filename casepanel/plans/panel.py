@@ -23,10 +23,12 @@ def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_ops.build_panel(read_sources(spark, data_dir))
 
 
-def _report_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def _report_panel(spark: SparkSession, data_dir: str, with_tests: bool = True) -> DataFrame:
     """The panel as the reports read it: every report de-duplicates first, so the rows repeated
-    once per religion add nothing to them and the religion join is left out."""
-    return panel_ops.build_panel(read_sources(spark, data_dir), with_religion=False)
+    once per religion add nothing to them and the religion join is left out.  Reports that read
+    no test column also leave out the test join, which only repeats rows for them."""
+    return panel_ops.build_panel(read_sources(spark, data_dir), with_religion=False,
+                                 with_tests=with_tests)
 
 
 def store_built_panel(panel: DataFrame, path: str) -> DataFrame:
@@ -45,7 +47,7 @@ def report_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_cases_vs_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cases_vs_weather(_report_panel(spark, data_dir))
+    return reports.cases_vs_weather(_report_panel(spark, data_dir, with_tests=False))
 
 
 def report_totals_per_million(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,15 +55,15 @@ def report_totals_per_million(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_total_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.total_cases(_report_panel(spark, data_dir))
+    return reports.total_cases(_report_panel(spark, data_dir, with_tests=False))
 
 
 def report_affected_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.affected_rank(_report_panel(spark, data_dir))
+    return reports.affected_rank(_report_panel(spark, data_dir, with_tests=False))
 
 
 def report_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_countries(_report_panel(spark, data_dir), 10)
+    return reports.top_countries(_report_panel(spark, data_dir, with_tests=False), 10)
 
 
 def report_daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,15 +71,15 @@ def report_daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_world_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.world_share(_report_panel(spark, data_dir))
+    return reports.world_share(_report_panel(spark, data_dir, with_tests=False))
 
 
 def report_cases_vs_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cases_vs_density(_report_panel(spark, data_dir))
+    return reports.cases_vs_density(_report_panel(spark, data_dir, with_tests=False))
 
 
 def report_cases_vs_development(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cases_vs_development(_report_panel(spark, data_dir))
+    return reports.cases_vs_development(_report_panel(spark, data_dir, with_tests=False))
 
 
 def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:

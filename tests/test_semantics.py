@@ -104,6 +104,18 @@ def test_reports_ignore_the_religion_join(spark, small_dir):
         assert a == b
 
 
+def test_reports_without_test_columns_ignore_the_test_join(spark, small_dir):
+    sources = read_sources(spark, small_dir)
+    full = panel.build_panel(sources)
+    lean = panel.build_panel(sources, with_religion=False, with_tests=False)
+    for report in (reports.total_cases, reports.cases_vs_weather, reports.affected_rank,
+                   reports.top_countries, reports.world_share, reports.cases_vs_density,
+                   reports.cases_vs_development):
+        a = sorted(map(tuple, report(full).collect()), key=repr)
+        b = sorted(map(tuple, report(lean).collect()), key=repr)
+        assert a == b, report.__name__
+
+
 def test_latest_known_value(spark):
     rows = [("X", 2016, None, None, 30.0, None), ("X", 2018, None, None, 28.5, None),
             ("X", 2019, None, None, None, None), ("Y", 2019, None, None, None, None)]
