@@ -2,10 +2,8 @@
 
 Nodes are (source, name) pairs.  Instead of emitting an edge for every pair of nodes sharing a
 code (a clique that grows quadratically with a popular code), each node joins *hubs*: one hub per
-iso3 code it carries, and one per formal name it refers to.  Components are found by min-label
-propagation over the node-hub memberships: each round a hub takes the smallest label of its
-members and each node the smallest label of its hubs.  Every round is two aggregates, combined
-map-side, and its result is checkpointed so the lineage stays short however many rounds run.
+iso3 code it carries, and one per formal name it refers to.  A hub links each of its members to
+its smallest one, and the groups are the connected components of these links.
 """
 
 from __future__ import annotations
@@ -15,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casepanel.session import work_dir
+from casepanel.operators.components import connected_components
 
 
 def name_memberships(lookup: DataFrame, countries: DataFrame, life: DataFrame,
@@ -52,26 +50,12 @@ def name_memberships(lookup: DataFrame, countries: DataFrame, life: DataFrame,
     return nodes, members
 
 
-def connected_labels(nodes: DataFrame, members: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_labels(nodes: DataFrame, members: DataFrame) -> DataFrame:
     """(node, label): the smallest node key of each node's component."""
-    work_dir(nodes.sparkSession)
-    members = members.checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        hub_label = (members.join(labels, "node").groupBy("hub")
-                     .agg(F.min("label").alias("hub_label")))
-        offered = (members.join(hub_label, "hub").groupBy("node")
-                   .agg(F.min("hub_label").alias("offer")))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label")))
-                           .alias("label"),
-                           (F.col("offer") < F.col("label")).alias("changed"))
-                   .checkpoint(eager=True))
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.select("node", "label")
-        if not changed:
-            return labels
-    raise RuntimeError(f"labels did not converge in {max_rounds} rounds")
+    first = members.groupBy("hub").agg(F.min("node").alias("first"))
+    linked = connected_components(members.join(first, "hub"), "node", "first")
+    return (nodes.join(linked, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("label")))
 
 
 def name_identity_groups(lookup: DataFrame, countries: DataFrame, life: DataFrame,
