@@ -6,17 +6,60 @@ token ids, files) to digests and counts that are easy to compare.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casepanel.llm.byte_bpe import encoded_and_decoded
+from casepanel.llm.decontamination import benchmark_leaks
+from casepanel.llm.minhash_dedup import near_duplicates
+from casepanel.llm.quality import fit_quality_model, with_quality_score
 from casepanel.llm.substring_dedup import remove_repeated_passages
 
+#: A document counts as good from this probability on.
+GOOD = 0.3
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def fold(doc_id: str = "doc_id", folds: int = 5):
+    """A number below ``folds`` for each document, by which rows are set aside for evaluation."""
+    return F.crc32(F.col(doc_id).cast("string")) % folds
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the share of the item's word sequences they hold."""
+    leaks = benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return leaks.select("doc_id", "item_id", "containment")
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the bytes that they decode to."""
+    coded = encoded_and_decoded(read_table(spark, data_dir, "documents"),
+                                os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, named by its smallest id."""
+    groups = near_duplicates(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "group_id", "copies_id", (F.col("doc_id") == F.col("group_id")).alias("kept"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of each document, by a model that has seen no label of the held-out ones."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    scored = with_quality_score(docs, fit_quality_model(docs, labels.where(fold() != 0)))
+    return scored.select("doc_id", (fold() == 0).alias("held_out"), F.col("quality_score").alias("score"),
+                         (F.col("quality_score") >= GOOD).cast("int").alias("predicted"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document stand in passages of an earlier one, and what is left."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    return cut.select("row.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

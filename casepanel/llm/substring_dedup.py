@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from casepanel.llm.text_arrays import Words, pieces, sliding_min, span_hashes
 from casepanel.session import work_dir
@@ -217,21 +218,20 @@ def _cut_text(window: int):
             offsets = np.append(0, np.cumsum(kept))[words.offsets]
             text = pa.LargeStringArray.from_buffers(
                 len(piece), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[kept])).cast(pa.string())
+            count = np.diff(words.row_starts)
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), piece.column("text_id"), pa.array(np.diff(words.row_starts)),
-                 pa.array(np.diff(words.row_starts) - per_row), text],
-                names=["doc_id", "text_id", "n_words", "n_removed", "kept_text"])
+                [piece.column("row"), pa.array(count), pa.array(count - per_row), text],
+                names=["row", "n_words", "n_removed", "kept_text"])
     return cut
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
-    """(doc_id, text_id, n_words, n_removed, kept_text), one row per document.
+    """(row, n_words, n_removed, kept_text), one row per document; ``row`` holds all columns of ``docs``.
 
-    Needs ``doc_id`` and ``text``; other columns are ignored.  Words are runs of characters other
-    than ASCII white space; kept words are joined by one space.  A NULL text has no words.  A
-    document without a ``doc_id`` comes before no other and keeps all its words, as do documents
-    of fewer than ``window`` words.  Rows that share a ``doc_id`` are judged one by one against
-    smaller ids; ``text_id`` is a digest that tells them apart.
+    Needs ``doc_id`` and ``text``.  Words are runs of characters other than ASCII white space; kept
+    words are joined by one space.  A NULL text has no words.  A document without a ``doc_id``
+    comes before no other and keeps all its words, as do documents of fewer than ``window`` words.
+    Rows that share a ``doc_id`` are judged one by one against smaller ids.
     """
     if window <= ANCHOR:
         raise ValueError(f"a window needs more than {ANCHOR} words")
@@ -275,5 +275,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
              .where("first_doc < doc_id")
              .groupBy("doc_id", "text_id")
              .agg(F.collect_set(F.struct((F.col("at") + F.col("skip")).alias("at"), "windows")).alias("found")))
-    return (texts.join(found, ["doc_id", "text_id"], "left")
-            .mapInArrow(_cut_text(window), "doc_id long, text_id long, n_words long, n_removed long, kept_text string"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text", F.struct(*docs.columns).alias("row"))
+    schema = StructType([rows.schema["row"], StructField("n_words", LongType()), StructField("n_removed", LongType()),
+                         StructField("kept_text", StringType())])
+    return rows.join(found, ["doc_id", "text_id"], "left").mapInArrow(_cut_text(window), schema)
+
+
+def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+    """``docs`` with texts that lack the repeated passages; texts without any stay as they are."""
+    cut = remove_repeated_passages(docs, window)
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("row.text"))
+    return cut.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from casepanel.llm.substring_dedup import SuffixAutomaton, remove_repeated_passages
+from casepanel.llm.substring_dedup import SuffixAutomaton, remove_repeated_passages, without_repeated_passages
 
 WINDOW = 25
 
@@ -51,7 +51,11 @@ def test_removed_words_match_a_plain_search(spark, monkeypatch, shard_words):
     rows = odd_texts()
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], "doc_id long, text string, found string, key int")
     got = remove_repeated_passages(docs, WINDOW).collect()
-    assert sorted(((r.doc_id, r.n_words, r.n_removed, r.kept_text) for r in got), key=str) == by_hand(rows, WINDOW)
+    assert sorted(((r.row.doc_id, r.n_words, r.n_removed, r.kept_text) for r in got), key=str) == by_hand(rows, WINDOW)
+    kept = without_repeated_passages(docs, WINDOW)
+    assert kept.columns == docs.columns
+    assert (sorted(((r.doc_id, " ".join((r.text or "").split())) for r in kept.collect()), key=str)
+            == sorted(((i, t) for i, _, _, t in by_hand(rows, WINDOW)), key=str))
 
 
 def test_empty_table(spark):
