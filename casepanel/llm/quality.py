@@ -22,7 +22,7 @@ from casepanel.llm.text_arrays import NOT_SPACE, Words, mix, pieces
 #: Bytes per character sequence.
 GRAMS = (3, 4)
 #: Labelled documents to learn from, and their characters in all, at most.
-SAMPLE_ROWS, SAMPLE_CHARS = 5_000, 32_000_000
+SAMPLE_ROWS, SAMPLE_CHARS = 2_500, 12_000_000
 
 
 def features(text: pa.Array, slots: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -77,7 +77,7 @@ class QualityModel:
 
 
 def train(texts: list[str | None], labels: list[int], slots: int = 1 << 18, dim: int = 8,
-          epochs: int = 5, rate: float = 40.0, seed: int = 8) -> QualityModel:
+          epochs: int = 8, rate: float = 40.0, seed: int = 8) -> QualityModel:
     """Learn from the texts with labels 0 and 1.  Without any, every text scores one half."""
     rng = np.random.default_rng(seed)
     table = np.zeros((slots, dim), np.float32)  # a feature that no sample text has counts for nothing
