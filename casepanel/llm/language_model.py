@@ -26,9 +26,9 @@ from casepanel.llm.text_arrays import Words, mix, pieces
 #: What stands before the first word of a text, and after its last one (counted as a word).
 BEGIN, END = np.uint64(1), np.uint64(2)
 #: Characters of training text per shard, roughly.
-SHARD_CHARS = 24_000_000
+SHARD_CHARS = 10_000_000
 #: Pairs that a task gathers before it hands them on.
-GATHERED = 3_000_000
+GATHERED = 1_200_000
 
 
 def text_pairs(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
