@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casepanel.functions import squeeze_spaces
@@ -21,13 +21,12 @@ def testing_series(tests: DataFrame) -> DataFrame:
 
 def test_row_flags(series: DataFrame) -> DataFrame:
     """Flag rows with a NULL kind or count and keys whose rows hold more than one count."""
-    counts = (series.groupBy("date", "country", "entity")
-              .agg(F.count_distinct("tests_performed").alias("counts")))
-    return (series.join(counts, ["date", "country", "entity"], "left")
-            .select(*TEST_COLUMNS,
-                    F.col("entity").isNull().alias("null_entity"),
-                    F.col("tests_performed").isNull().alias("null_count"),
-                    (F.coalesce(F.col("counts"), F.lit(0)) > 1).alias("conflicting_key")))
+    key = Window.partitionBy("date", "country", "entity")
+    differ = F.min("tests_performed").over(key) != F.max("tests_performed").over(key)
+    return series.select(*TEST_COLUMNS,
+                         F.col("entity").isNull().alias("null_entity"),
+                         F.col("tests_performed").isNull().alias("null_count"),
+                         F.coalesce(differ, F.lit(False)).alias("conflicting_key"))
 
 
 def conflicting_reports(tests: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Streaming maintenance of the current case table and of tables derived from it.
 
-Each micro-batch is merged with ``foreachBatch`` into tables partitioned by month:
+Each micro-batch is merged with ``foreachBatch`` into tables that only grow:
 
 * the current case table is upserted exactly as a batch merge does, so a micro-batch replayed
   after a failure changes nothing (the merge keeps the latest report per key);
-* world daily totals and city-day weather are recomputed only for the months a micro-batch
-  touched, from the stored rows, so revisions and late readings update days already emitted.
+* world daily totals and city-day weather are recomputed only for the days a micro-batch
+  touched, from the stored rows, and added as new versions of these days, so revisions and late
+  readings update days already emitted.
 
 No watermark is used: a report is never dropped for arriving late, and no unbounded
 aggregation state is kept in the stream; the stored tables are the state.  Progress is tracked
@@ -19,20 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casepanel.operators import case_store, weather
-from casepanel.sources import path_exists, read_source_stream, replace_partitions
+from casepanel.operators.cases import valid_reports
+from casepanel.sources import read_source_stream
 from casepanel.sources.schemas import WEATHER
+from casepanel.sources.versions import latest_version, read_versions, write_version
 
-MONTH = "month"
-
-
-def _overwrite_months(df: DataFrame, path: str) -> None:
-    replace_partitions(df.repartition(MONTH), path, [MONTH])
+WORLD_TOTALS = "date date, world_confirmed bigint, countries bigint"
+CITY_DAYS = "date date, city string, avg_temp double, max_gust double, hours_rain bigint, humidity double"
 
 
 def world_totals_of(current: DataFrame) -> DataFrame:
     return (current.groupBy("date")
-            .agg(F.sum("confirmed").alias("world_confirmed"), F.count(F.lit(1)).alias("countries"))
-            .withColumn(MONTH, F.trunc("date", "month")))
+            .agg(F.sum("confirmed").alias("world_confirmed"), F.count(F.lit(1)).alias("countries")))
 
 
 def start_case_stream(spark: SparkSession, source_path: str, table_path: str,
@@ -44,18 +43,15 @@ def start_case_stream(spark: SparkSession, source_path: str, table_path: str,
     ``available_now`` processes what is in ``source_path`` and stops; otherwise the query runs
     until stopped.  Restarting with the same ``checkpoint_path`` resumes after the last batch.
     """
-    if not path_exists(spark, table_path):
-        case_store.create_empty_case_table(spark, table_path)
-
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             case_store.quarantine_reports(batch, quarantine_path, f"stream-{batch_id}")
-            months = case_store.upsert_case_table(spark, table_path, batch)
-            if totals_path and months:
-                current = (spark.read.schema(case_store.STORED_SCHEMA).parquet(table_path)
-                           .where(F.col(MONTH).isin(months)))
-                _overwrite_months(world_totals_of(current), totals_path)
+            case_store.upsert_case_table(spark, table_path, batch)
+            if totals_path:
+                days = valid_reports(batch).select("date").distinct()
+                current = case_store.read_case_table(spark, table_path).join(days, "date", "left_semi")
+                write_version(world_totals_of(current), totals_path)
         finally:
             batch.unpersist()
 
@@ -66,7 +62,7 @@ def start_case_stream(spark: SparkSession, source_path: str, table_path: str,
 
 
 def read_world_totals(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("date", "world_confirmed", "countries")
+    return latest_version(read_versions(spark, path, WORLD_TOTALS), ["date"])
 
 
 def start_weather_stream(spark: SparkSession, source_path: str, readings_path: str,
@@ -75,22 +71,17 @@ def start_weather_stream(spark: SparkSession, source_path: str, readings_path: s
                          available_now: bool = True) -> StreamingQuery:
     """Keep city-day weather current while readings arrive.
 
-    Readings are appended to a month-partitioned table (exact repeats count once in the
-    measures, so replaying a micro-batch is harmless); the measures of every month the
-    micro-batch touched are recomputed from all stored readings of that month and replace the
-    previous ones.
+    Readings are added to a table (exact repeats count once in the measures, so replaying a
+    micro-batch is harmless); the measures of every city and day the micro-batch touched are
+    recomputed from all its stored readings and replace the previous ones.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("city").isNotNull()).withColumn(MONTH, F.trunc("date", "month")).persist()
+        rows = batch.where(F.col("city").isNotNull()).persist()
         try:
-            months = [r[0] for r in rows.select(MONTH).distinct().collect()]
-            if not months:
-                return
-            rows.write.mode("append").partitionBy(MONTH).parquet(readings_path)
-            stored = (spark.read.schema(_weather_stored())
-                      .parquet(readings_path).where(F.col(MONTH).isin(months)).drop(MONTH))
-            days = weather.city_day_weather(stored).withColumn(MONTH, F.trunc("date", "month"))
-            _overwrite_months(days, output_path)
+            write_version(rows, readings_path)
+            touched = rows.select("date", "city").distinct()
+            stored = read_versions(spark, readings_path, WEATHER).drop("version")
+            write_version(weather.city_day_weather(stored.join(touched, ["date", "city"], "left_semi")), output_path)
         finally:
             rows.unpersist()
 
@@ -100,11 +91,5 @@ def start_weather_stream(spark: SparkSession, source_path: str, readings_path: s
     return writer.start()
 
 
-def _weather_stored():
-    from pyspark.sql.types import DateType, StructField, StructType
-    return StructType(WEATHER.fields + [StructField(MONTH, DateType(), True)])
-
-
 def read_city_day_weather(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("date", "city", "avg_temp", "max_gust", "hours_rain",
-                                           "humidity")
+    return latest_version(read_versions(spark, path, CITY_DAYS), ["date", "city"])

@@ -115,8 +115,8 @@ def test_approx_top_countries_bounds(spark, small_dir):
 
 def test_development_regression_matches_numpy(spark, small_dir):
     con = duckdb_over(small_dir)
-    train = con.sql("SELECT DISTINCT conf_per_mil, GDP_per_cap, median_age_2018, life_expectancy_2015 FROM ("
-                    + load_sql("report_cases_vs_development") + ") WHERE conf_per_mil IS NOT NULL AND "
+    train = con.sql("SELECT conf_per_mil, GDP_per_cap, median_age_2018, life_expectancy_2015 FROM (SELECT DISTINCT * FROM ("
+                    + load_sql("report_cases_vs_development") + ")) WHERE conf_per_mil IS NOT NULL AND "
                     "GDP_per_cap IS NOT NULL AND median_age_2018 IS NOT NULL AND life_expectancy_2015 IS NOT NULL"
                     ).fetchall()
     got = {r["term"]: (r["coefficient"], r["n"]) for r in analytics_jobs.development_regression(spark, small_dir).collect()}
@@ -203,8 +203,12 @@ def test_reproduction_number_on_exponential_growth(spark):
     inc = np.array(values, dtype=float)
     pressure = np.array([sum(inc[t - s] * w for s, w in enumerate(weights, 1) if t - s >= 0)
                          for t in range(len(inc))])
+    assert len(got) == len(values)
     for r in got:
         t = (r["date"] - dt.date(2020, 3, 1)).days
+        if t < 7:
+            assert r["r_estimate"] is None
+            continue
         expected = inc[t - 6:t + 1].sum() / pressure[t - 6:t + 1].sum()
         assert r["r_estimate"] == pytest.approx(expected, rel=1e-9)
     late = [r["r_estimate"] for r in got if (r["date"] - dt.date(2020, 3, 1)).days > 40]
