@@ -108,22 +108,25 @@ def train(texts: list[str | None], labels: list[int], slots: int = 1 << 18, dim:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str = "quality") -> tuple[list[str], list[int]]:
     """Texts and labels to learn from, chosen by a hash of the id within the sample's bounds.
 
-    Rows without an id or label, and ids with different labels, are left out.
+    Rows without an id or label, and ids with different labels, are left out.  If the chosen texts
+    are too long together, the longest are left out until the others fit.
     """
     marks = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id")
              .agg(F.min(label).alias("low"), F.max(label).alias("label")).where("low = label")
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS).select("doc_id", "label"))
-    chosen = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("place")).join(marks, "doc_id")
-    chars, last = 0, None
-    for row in (chosen.select("place", F.coalesce(F.length("text"), F.lit(0)).alias("chars"))
-                .orderBy("place").limit(SAMPLE_ROWS).collect()):
+    chosen = (docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("place"),
+                          F.coalesce(F.length("text"), F.lit(0)).alias("chars")).join(marks, "doc_id"))
+    sizes = chosen.select("place", "chars").orderBy("place").limit(SAMPLE_ROWS).collect()
+    chars, longest = 0, None
+    for row in sorted(sizes, key=lambda r: (r.chars, r.place)):
         chars += row.chars
         if chars > SAMPLE_CHARS:
             break
-        last = row.place
-    if last is None:
+        longest = row
+    if longest is None:
         return [], []
-    rows = chosen.where(F.col("place") <= last).toArrow().sort_by("place")
+    fits = (F.col("chars") < longest.chars) | (F.col("chars") == longest.chars) & (F.col("place") <= longest.place)
+    rows = chosen.where(fits & (F.col("place") <= sizes[-1].place)).toArrow().sort_by("place")
     return rows["text"].to_pylist(), rows["label"].to_pylist()
 
 

@@ -58,3 +58,13 @@ def test_sample_leaves_out_conflicting_and_missing_labels(spark):
     assert sorted(zip(texts, marks)) == [("text 0", 1), ("text 3", 0)]
     assert quality.labelled_sample(docs.limit(0), labels) == ([], [])
     assert (quality.train([], []).score(pa.array(["a"], pa.large_string())) - 0.5).round(9) == 0
+
+
+def test_sample_leaves_out_only_texts_that_are_too_long(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SAMPLE_CHARS", 1000)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int")
+    for size in (5000, 990):
+        for long in range(0, 20, 7):
+            docs = spark.createDataFrame([(i, "x" * size if i == long else f"text {i}") for i in range(20)], "doc_id long, text string")
+            texts, marks = quality.labelled_sample(docs, labels)
+            assert sorted(zip(texts, marks)) == sorted((f"text {i}", i % 2) for i in range(20) if i != long)
