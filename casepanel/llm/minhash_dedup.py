@@ -1,7 +1,7 @@
 """Near-duplicate documents by weighted MinHash over TF-IDF shingles.
 
-A text is the multiset of its five-word sequences (shingles), each weighted by its count and by how
-rare it is among all documents.  Improved consistent weighted sampling draws from each text samples
+A text is the multiset of its five-word sequences (shingles), each weighted by its count; those that
+many documents hold weigh less.  Improved consistent weighted sampling draws from each text samples
 that two texts share with a probability equal to their weighted Jaccard similarity.  Bands of
 samples put similar texts into common buckets, and pairs from the buckets are verified on the
 whole texts.
@@ -15,6 +15,7 @@ between different groups is missed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,9 @@ from casepanel.operators.components import connected_components
 from casepanel.session import work_dir
 
 SHINGLE = 5
-#: Documents are counted per shingle in a table of this size, which bounds what each task holds.
-#: The few shingles that share an entry get the weight of their common count.
+#: Shingles in more than this share of the documents are common: they are counted exactly and weigh less.
+COMMON = 0.01
+#: A first count by hash, in a table of this size, tells which shingles can't be common.
 SLOTS = 1 << 20
 #: 13 bands of 4 samples put texts of similarity 0.8 into a common bucket in 99.9 of 100 cases.
 BANDS, ROWS = 13, 4
@@ -35,8 +37,8 @@ BANDS, ROWS = 13, 4
 ROUNDS = 6
 
 
-def _shingles(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per distinct shingle of each row: row, hash and count; and a digest of each row's words.
+def _all_shingles(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row and hash of every shingle, repeated ones too; and a digest of each row's words, 0 without any.
 
     A text of one to four words is one shingle.
     """
@@ -46,34 +48,82 @@ def _shingles(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     whole = span_hashes(hashes, words.row_starts[:-1], words.row_starts[1:])
     count = np.diff(words.row_starts)
     short = np.flatnonzero((count > 0) & (count < SHINGLE))
-    row = np.concatenate([words.row[at], short])
-    shingles = np.concatenate([shingles, whole[short]])
+    return (np.concatenate([words.row[at], short]), np.concatenate([shingles, whole[short]]),
+            np.where(count > 0, whole, 0))
+
+
+def _counted(row: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, hash and count of each row's distinct shingles."""
     order = np.lexsort((shingles, row))
     row, shingles = row[order], shingles[order]
     new = np.ones(len(row), bool)
     new[1:] = (row[1:] != row[:-1]) | (shingles[1:] != shingles[:-1])
     first = np.flatnonzero(new)
-    return row[first], shingles[first], np.diff(np.append(first, len(row))), np.where(count > 0, whole, 0)
+    return row[first], shingles[first], np.diff(np.append(first, len(row)))
 
 
-def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingles(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per distinct shingle of each row: row, hash and count; and a digest of each row's words."""
+    row, shingles, whole = _all_shingles(text)
+    return *_counted(row, shingles), whole
+
+
+def _slot(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(SLOTS)).astype(np.int64)
+
+
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingles per slot, and in the slot after the last the documents that have any."""
     counts = np.zeros(SLOTS + 1, np.int64)
     for piece in pieces(batches):
-        row, shingles, _, _ = _shingles(piece.column("text"))
-        counts[:SLOTS] += np.bincount((shingles % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
-        counts[SLOTS] += len(np.unique(row))
+        _, shingles, whole = _all_shingles(piece.column("text"))
+        counts[:SLOTS] += np.bincount(_slot(shingles), minlength=SLOTS)
+        counts[SLOTS] += np.count_nonzero(whole)
     used = np.flatnonzero(counts)
     for part in np.array_split(used, max(1, len(used) // 100_000)):
-        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[part])], names=["slot", "docs"])
+        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[part])], names=["slot", "found"])
 
 
-def shingle_weights(texts: DataFrame) -> np.ndarray:
-    """A weight per slot: 1 for a shingle that all documents hold, growing with its rarity to 2."""
-    counted = (texts.mapInArrow(_count_documents, "slot long, docs long").groupBy("slot")
-               .agg(F.sum("docs").alias("docs")).toArrow())
-    counts = np.zeros(SLOTS + 1)
-    counts[counted["slot"].to_numpy()] = counted["docs"].to_numpy()
-    return (1 + np.log(np.maximum(1, counts[SLOTS] / np.maximum(counts[:SLOTS], 1))) / np.log(SLOTS)).clip(1, 2)
+def _count_documents(full):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            row, shingles, _ = _all_shingles(piece.column("text"))
+            likely = full.value[_slot(shingles)]
+            _, shingles, _ = _counted(row[likely], shingles[likely])
+            shingles, docs = np.unique(shingles, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(docs.astype(np.int64))],
+                                             names=["shingle", "docs"])
+    return count
+
+
+@dataclass
+class ShingleWeights:
+    """The common shingles by hash, in order, and their weights; every other shingle weighs 2."""
+
+    shingles: np.ndarray
+    weights: np.ndarray
+
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        if not len(self.shingles):
+            return np.full(len(shingles), 2.0)
+        at = np.searchsorted(self.shingles, shingles).clip(max=len(self.shingles) - 1)
+        return np.where(self.shingles[at] == shingles, self.weights[at], 2.0)
+
+
+def shingle_weights(texts: DataFrame) -> ShingleWeights:
+    """Weights from 1, for a shingle that all documents hold, to 2, for all that are not common."""
+    slots = (texts.mapInArrow(_count_slots, "slot long, found long").groupBy("slot")
+             .agg(F.sum("found").alias("found")).toArrow())
+    found = np.zeros(SLOTS + 1, np.int64)
+    found[slots["slot"].to_numpy()] = slots["found"].to_numpy()
+    documents = int(found[SLOTS])
+    # a slot counts at least the documents of each of its shingles
+    full = texts.sparkSession.sparkContext.broadcast(found[:SLOTS] > COMMON * documents)
+    common = (texts.mapInArrow(_count_documents(full), "shingle long, docs long").groupBy("shingle")
+              .agg(F.sum("docs").alias("docs")).where(F.col("docs") > COMMON * documents).toArrow())
+    shingles = common["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    return ShingleWeights(shingles[order], 1 + np.log(documents / common["docs"].to_numpy()[order]) / -np.log(COMMON))
 
 
 class WeightedSampler:
@@ -113,7 +163,7 @@ def _signatures(weights):
             rows, starts = np.unique(row, return_index=True)
             bands = np.zeros((len(piece), BANDS), np.uint64)
             if len(rows):
-                weight = weights.value[(shingles % np.uint64(SLOTS)).astype(np.int64)] * count
+                weight = weights.value.of(shingles) * count
                 samples = sampler.draw(starts, shingles, weight)
                 for b in range(BANDS):
                     code = np.full(len(rows), b, np.uint64)
@@ -128,11 +178,11 @@ def _signatures(weights):
     return sign
 
 
-def similarities(a: pa.Array, b: pa.Array, weights: np.ndarray) -> np.ndarray:
+def similarities(a: pa.Array, b: pa.Array, weights: ShingleWeights) -> np.ndarray:
     """The weighted Jaccard similarity of each row's two texts."""
     n = len(a)
     row, shingles, count, _ = _shingles(pa.concat_arrays([a, b]))
-    weight = weights[(shingles % np.uint64(SLOTS)).astype(np.int64)] * count
+    weight = weights.of(shingles) * count
     side, row = row >= n, row % max(n, 1)
     order = np.lexsort((shingles, row))
     row, shingles, weight = row[order], shingles[order], weight[order]

@@ -59,7 +59,7 @@ class Weights(dict):
 
     def __missing__(self, shingle):
         _, hashes, _, _ = md._shingles(pa.array([shingle], pa.large_string()))
-        self[shingle] = self.table[int(hashes[0] % np.uint64(md.SLOTS))]
+        self[shingle] = self.table.of(hashes[:1])[0]
         return self[shingle]
 
 
@@ -80,6 +80,17 @@ def test_groups_match_all_pairs(spark):
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_weights_follow_exact_counts(spark):
+    rng = random.Random(3)
+    rare = [" ".join(f"{rng.randrange(10**9)}" for _ in range(1000)) for _ in range(400)]
+    texts = [f"{t} all rights reserved by us{' see also the next page' * (i % 4 == 0)}" for i, t in enumerate(rare)]
+    weights = md.shingle_weights(spark.createDataFrame([(t,) for t in [*texts, "", None]], "text string"))
+    of = lambda text: weights.of(md._shingles(pa.array([text], pa.large_string()))[1])
+    assert all((of(t) == 2).all() for t in rare)
+    assert of("all rights reserved by us") == 1
+    assert np.allclose(of("see also the next page"), 1 + np.log(4) / np.log(100))
+
+
 def test_samples_agree_as_often_as_texts_are_similar():
     rng = np.random.default_rng(1)
     shingles = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
