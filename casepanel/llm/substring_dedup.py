@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from casepanel.llm.text_arrays import Words, pieces, sliding_min, span_hashes
+from casepanel.llm.text_arrays import Words, joined_words, pieces, sliding_min, span_hashes
 from casepanel.session import work_dir
 
 #: Words in the sequences that key a window.
@@ -35,7 +35,7 @@ RUN = 64
 SHARD_WORDS = 100_000
 
 _RUNS = "key long, doc_id long, text_id long, at int, n int, content long"
-_WORDS = "key long, content long, n int, first_doc long, words array<int>"
+_WORDS = "key long, content long, n int, first_doc long, words array<long>"
 _FOUND = "key long, content long, n int, skip int, windows int, first_doc long"
 
 
@@ -76,7 +76,7 @@ def _run_words(window: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             words = Words(piece.column("text"))
-            codes = words.hashes().astype(np.uint32).view(np.int32)
+            codes = _signed(words.hashes())
             wanted = piece.column("wanted")
             row = np.repeat(np.arange(len(piece)), np.diff(wanted.offsets.to_numpy()))
             runs = wanted.flatten()
@@ -206,18 +206,7 @@ def _cut_text(window: int):
             np.add.at(covered, start + runs.field("windows").to_numpy() + window - 1, -1)
             keep = np.cumsum(covered)[:-1] == 0
             per_row = np.diff(np.append(0, np.cumsum(keep))[words.row_starts])
-            # a kept word takes the byte after it along as its blank, but for the last one of its text
-            starts, ends, of = words.starts[keep], words.ends[keep], words.row[keep]
-            blank = np.append(of[1:] == of[:-1], False) if len(of) else np.zeros(0, bool)
-            marks = np.zeros(len(words.data) + 1, np.int8)
-            data = words.data.copy()
-            data[ends[blank]] = 32
-            np.add.at(marks, starts, 1)
-            np.add.at(marks, ends + blank, -1)
-            kept = np.cumsum(marks, dtype=np.int8)[:-1] == 1
-            offsets = np.append(0, np.cumsum(kept))[words.offsets]
-            text = pa.LargeStringArray.from_buffers(
-                len(piece), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[kept])).cast(pa.string())
+            text = joined_words(words, keep)
             count = np.diff(words.row_starts)
             yield pa.RecordBatch.from_arrays(
                 [piece.column("row"), pa.array(count), pa.array(count - per_row), text],

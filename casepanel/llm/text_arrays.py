@@ -124,3 +124,19 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     while reach * 2 <= width:
         values, reach = np.minimum(values[:-reach], values[reach:]), reach * 2
     return np.minimum(values[:len(values) - (width - reach)], values[width - reach:]) if width > reach else values
+
+
+def joined_words(words: Words, keep: np.ndarray) -> pa.Array:
+    """The kept words of each row, joined by one space."""
+    # a kept word takes the byte after it along as its blank, but for the last one of its text
+    starts, ends, of = words.starts[keep], words.ends[keep], words.row[keep]
+    blank = np.append(of[1:] == of[:-1], False) if len(of) else np.zeros(0, bool)
+    marks = np.zeros(len(words.data) + 1, np.int8)
+    data = words.data.copy()
+    data[ends[blank]] = 32
+    np.add.at(marks, starts, 1)
+    np.add.at(marks, ends + blank, -1)
+    kept = np.cumsum(marks, dtype=np.int8)[:-1] == 1
+    offsets = np.append(0, np.cumsum(kept))[words.offsets]
+    return pa.LargeStringArray.from_buffers(
+        words.rows, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[kept])).cast(pa.string())

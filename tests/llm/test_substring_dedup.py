@@ -1,16 +1,25 @@
 """Passage removal against a plain search over all windows, on texts made up for the tests."""
 
 import random
+import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from casepanel.llm.substring_dedup import SuffixAutomaton, remove_repeated_passages, without_repeated_passages
 
+from casepanel.llm.text_arrays import Words
+
 WINDOW = 25
 
 
+def split_words(text):
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
 def by_hand(rows, window):
-    split = [(i, [w for w in __import__("re").split(r"[\x20\x09-\x0D]+", t or "") if w]) for i, t in rows]
+    split = [(i, split_words(t)) for i, t in rows]
     first = {}
     for i, words in split:
         if i is not None:
@@ -54,10 +63,27 @@ def test_removed_words_match_a_plain_search(spark, monkeypatch, shard_words):
     assert sorted(((r.row.doc_id, r.n_words, r.n_removed, r.kept_text) for r in got), key=str) == by_hand(rows, WINDOW)
     kept = without_repeated_passages(docs, WINDOW)
     assert kept.columns == docs.columns
-    assert (sorted(((r.doc_id, " ".join((r.text or "").split())) for r in kept.collect()), key=str)
+    assert (sorted(((r.doc_id, " ".join(split_words(r.text))) for r in kept.collect()), key=str)
             == sorted(((i, t) for i, _, _, t in by_hand(rows, WINDOW)), key=str))
 
 
+def test_words_that_share_half_their_hash_stay_apart(spark):
+    """Texts that differ in one word share no window over it, however close the words' hashes are."""
+    made_up = [f"w{i}" for i in range(300_000)]
+    low = Words(pa.array([" ".join(made_up)], pa.large_string())).hashes().astype(np.uint32)
+    order = np.argsort(low, kind="stable")
+    close = np.flatnonzero(low[order][1:] == low[order][:-1])
+    assert len(close)
+    rows = []
+    for k, at in enumerate(close[:8]):
+        for i in (0, 1):
+            words = [f"t{k}x{j}" for j in range(WINDOW)]
+            words[0] = made_up[order[at + i]]
+            rows.append((2 * k + i, " ".join(words)))
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), WINDOW).collect()
+    assert {r.n_removed for r in got} == {0}
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
