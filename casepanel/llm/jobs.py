@@ -15,6 +15,7 @@ from casepanel.llm.byte_bpe import encoded_and_decoded
 from casepanel.llm.decontamination import benchmark_leaks
 from casepanel.llm.embedding_dedup import linked_vectors
 from casepanel.llm.html_text import main_text
+from casepanel.llm.language_id import learn_languages, with_language
 from casepanel.llm.language_model import score_texts, train_language_model
 from casepanel.llm.minhash_dedup import near_duplicates
 from casepanel.llm.quality import fit_quality_model, with_quality_score
@@ -105,3 +106,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page and its length in characters."""
     return main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned without the held-out ones; ``sure`` where no other comes close."""
+    docs = read_table(spark, data_dir, "documents")
+    found = with_language(docs, learn_languages(docs.where(fold(folds=4) != 2)))
+    return found.select("doc_id", (fold(folds=4) == 2).alias("held_out"), F.col("language").alias("lang_pred"),
+                        F.col("language_lead").alias("score"), F.col("language_sure").alias("sure"))
