@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from casepanel.operators import analytics
+from casepanel.operators import analytics, backtest
 from casepanel.operators import cases as case_ops
 from casepanel.operators import dimensions as dims
 from casepanel.operators import panel as panel_ops
 from casepanel.operators import reports, series
+from casepanel.operators.fixed_effects import two_way_regression
 from casepanel.sources import read_source, read_sources
 
 
@@ -17,7 +19,8 @@ def _current(spark, data_dir):
 
 
 def _report_panel(spark, data_dir):
-    return panel_ops.build_panel(read_sources(spark, data_dir), with_religion=False)
+    """The panel without the joins that only repeat rows for these jobs."""
+    return panel_ops.build_panel(read_sources(spark, data_dir), with_religion=False, with_tests=False)
 
 
 def approx_case_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +39,16 @@ def cases_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.cases_weather_correlation(reports.cases_vs_weather(_report_panel(spark, data_dir)))
 
 
+def weather_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the daily case rate varies with the capital's weather, beside effects of country and day."""
+    terms = ["avg_temp", "max_gust", "hours_rain", "humidity"]
+    rows = reports.cases_vs_weather(_report_panel(spark, data_dir)).dropna()
+    values = ["conf_per_mil", *terms]
+    daily = (rows.groupBy("country", "date").agg(F.max(F.struct(*values)).alias("last"))
+             .select("country", "date", *[F.col(f"last.{c}").alias(c) for c in values]))
+    return two_way_regression(daily, "country", "date", "conf_per_mil", terms)
+
+
 def development_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.development_regression(reports.cases_vs_development(_report_panel(spark, data_dir)))
 
@@ -48,6 +61,11 @@ def case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.forecast(series.filled_series(_current(spark, data_dir)))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of forecasts from the end of each past month, beside those of repeating the last week."""
+    return backtest.forecast_errors(backtest.past_forecasts(series.filled_series(_current(spark, data_dir))))
+
+
 def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.reproduction_number(series.filled_series(_current(spark, data_dir)))
 

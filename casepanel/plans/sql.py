@@ -3,7 +3,8 @@
 Each ``<job>.sql`` states the job's result independently, in plain SQL over the raw source
 tables (DuckDB dialect), for the test suite to compare against.  A file whose first line is
 ``-- over: <other>`` is written over a relation named ``<other>``; loading it wraps it in a
-``WITH`` clause that defines that relation from ``<other>.sql``.
+``WITH`` clause that defines that relation from ``<other>.sql``.  Several may be listed, separated by
+commas.  ``<other> as <table>`` gives it the name of a table, which the statements after it then read.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ def load_sql(name: str) -> str:
     first = text.splitlines()[0] if text else ""
     if not first.startswith(_PREFIX):
         return text.strip().rstrip(";")
-    base = first[len(_PREFIX):].strip()
+    relations = [part.strip().partition(" as ") for part in first[len(_PREFIX):].split(",")]
+    defined = ",\n".join(f"{table or name} AS (\n{load_sql(name)}\n)" for name, _, table in relations)
     body = "\n".join(text.splitlines()[1:]).strip().rstrip(";")
-    return f"WITH {base} AS (\n{load_sql(base)}\n)\nSELECT * FROM (\n{body}\n)"
+    return f"WITH {defined}\nSELECT * FROM (\n{body}\n)"
