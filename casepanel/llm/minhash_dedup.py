@@ -6,9 +6,10 @@ that two texts share with a probability equal to their weighted Jaccard similari
 samples put similar texts into common buckets, and pairs from the buckets are verified on the
 whole texts.
 
-Equal texts are taken together first.  In a large bucket each text is compared with one drawn
-member per round, and only texts that are not yet in one group are compared further; what then
-remains is compared in full.  So a bucket of near copies needs few comparisons, and no link
+Equal texts are taken together first, and buckets with the same texts count once.  The texts of a bucket
+are compared all with all in one task, each sent there once as the hashes of its shingles.  A bucket too
+large for that is dealt into blocks, twice by different draws, which joins nearly all copies of one text
+into one group.  The few texts outside its largest group are then compared with all others, so no link
 between different groups is missed.
 """
 
@@ -33,8 +34,10 @@ COMMON = 0.01
 SLOTS = 1 << 20
 #: 13 bands of 4 samples put texts of similarity 0.8 into a common bucket in 99.9 of 100 cases.
 BANDS, ROWS = 13, 4
-#: Rounds of comparing with one member of a bucket before the rest is compared in full.
-ROUNDS = 6
+#: Texts, and shingles of all of them together, that are compared in one task.
+BLOCK, BLOCK_SHINGLES = 512, 1_000_000
+#: How often large buckets are dealt into blocks before the rest is compared in full.
+DRAWS = 2
 
 
 def _all_shingles(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -178,73 +181,136 @@ def _signatures(weights):
     return sign
 
 
-def similarities(a: pa.Array, b: pa.Array, weights: ShingleWeights) -> np.ndarray:
-    """The weighted Jaccard similarity of each row's two texts."""
-    n = len(a)
-    row, shingles, count, _ = _shingles(pa.concat_arrays([a, b]))
-    weight = weights.of(shingles) * count
-    side, row = row >= n, row % max(n, 1)
-    order = np.lexsort((shingles, row))
-    row, shingles, weight = row[order], shingles[order], weight[order]
-    both = np.flatnonzero((row[1:] == row[:-1]) & (shingles[1:] == shingles[:-1]))
-    common = np.bincount(row[both], np.minimum(weight[both], weight[both + 1]), minlength=n)
+def _text_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of each text's shingles in order, repeated ones as often as they occur."""
+    for piece in pieces(batches):
+        row, shingles, _ = _all_shingles(piece.column("text"))
+        ends = np.cumsum(np.bincount(row, minlength=len(piece)))
+        lists = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32),
+                                         pa.array(shingles[np.lexsort((shingles, row))].view(np.int64)))
+        yield pa.RecordBatch.from_arrays([piece.column("node"), lists], names=["node", "shingles"])
+
+
+def similarities(texts: list[np.ndarray], weights: ShingleWeights) -> np.ndarray:
+    """The weighted Jaccard similarity of any two texts, given as the sorted hashes of their shingles."""
+    n = len(texts)
+    row, codes = np.repeat(np.arange(n), [len(t) for t in texts]), np.concatenate(texts)
+    weight = weights.of(codes)
+    new = np.ones(len(codes), bool)
+    new[1:] = (row[1:] != row[:-1]) | (codes[1:] != codes[:-1])
+    first = np.flatnonzero(new)
+    again = np.arange(len(codes)) - np.repeat(first, np.diff(np.append(first, len(codes))))
+    codes = codes ^ mix(again.astype(np.uint64))  # the second occurrence in one text meets the second in another
+
+    order = np.argsort(codes, kind="stable")
+    codes, weight_at, row_at = codes[order], weight[order], row[order]
+    starts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+    holders = np.diff(np.append(starts, len(codes)))
+    many = np.repeat(holders > 8, holders)
+    # shingles in a few texts are counted pair by pair, the others as a product of tables
+    common, few = np.zeros(n * n), np.flatnonzero(~many)
+    for apart in range(1, 8):
+        same = np.flatnonzero(codes[few[apart:]] == codes[few[:-apart]])
+        x, y = few[same], few[same + apart]
+        common += np.bincount(row_at[x] * n + row_at[y], weight_at[x], minlength=n * n)
+    common = common.reshape(n, n)
+    held, wide = np.flatnonzero(many), 4096
+    column = np.repeat(np.arange(np.count_nonzero(holders > 8)), holders[holders > 8])
+    for low in range(0, int(column.max(initial=-1)) + 1, wide):
+        some = slice(*np.searchsorted(column, [low, low + wide]))
+        table = np.zeros((n, wide))
+        table[row_at[held[some]], column[some] - low] = np.sqrt(weight_at[held[some]])
+        common += np.triu(table @ table.T, 1)
+    common += common.T
     total = np.bincount(row, weight, minlength=n)
-    return common / np.maximum(total - common, 1e-9)
-
-
-def _verify(weights, threshold: float):
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text_a"):
-            text_b = piece.column("text_b").cast(pa.large_string())
-            value = similarities(piece.column("text_a"), text_b, weights.value)
-            linked = np.flatnonzero(value >= threshold)
-            yield pa.RecordBatch.from_arrays(
-                [piece.column("a").take(pa.array(linked)), piece.column("b").take(pa.array(linked)),
-                 pa.array(value[linked])], names=["a", "b", "similarity"])
-    return verify
-
-
-def _grouped(members: DataFrame, links: DataFrame | None) -> DataFrame:
-    """Members of buckets that still hold several groups, with their group."""
-    if links is None:
-        grouped = members.withColumn("group", F.col("node"))
-    else:
-        grouped = (members.join(connected_components(links), "node", "left")
-                   .select("bucket", "node", F.coalesce("component", "node").alias("group")))
-    still = (grouped.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y"))
-             .where("x < y").select("bucket"))
-    return grouped.join(still, "bucket", "left_semi").checkpoint(eager=True)
-
-
-def _bucket_links(members: DataFrame, verified) -> DataFrame | None:
-    """Links between members of common buckets, enough to connect all that are connected."""
-    links, checked = None, None
-    for turn in range(ROUNDS + 1):
-        members = _grouped(members, links)
-        sizes = members.groupBy("bucket", "group").agg(F.count(F.lit(1)).cast("double").alias("n"))
-        left = (sizes.groupBy("bucket").agg(((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs"))
-                .agg(F.sum("pairs")).first()[0]) or 0
-        members = members.select("bucket", "node", "group")
-        if not left:
-            return links
-        last = turn == ROUNDS or left <= 2 * members.count()
-        if last:
-            other = members.select("bucket", F.col("node").alias("other"), F.col("group").alias("other_group"))
-            pairs = members.join(other, "bucket").where("group < other_group")
-        else:
-            drawn = members.groupBy("bucket").agg(
-                F.min_by(F.struct("node", "group"), F.xxhash64("node", F.lit(turn))).alias("drawn"))
-            pairs = (members.join(drawn, "bucket").where("group <> drawn.group")
-                     .withColumn("other", F.col("drawn.node")))
-        pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        if checked is not None:
-            pairs = pairs.join(checked, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint(eager=True)
-        found = verified(pairs).checkpoint(eager=True)
-        links = found if links is None else links.unionByName(found)
-        checked = pairs if checked is None else checked.unionByName(pairs)
-        if last:
+    return common / np.maximum(total[:, None] + total - common, 1e-9)
+
+
+def _joined(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric table of links the first row that it is connected with."""
+    group, before = np.arange(len(linked)), None
+    linked = linked | np.eye(len(linked), dtype=bool)
+    while before is None or (group != before).any():
+        before = group
+        group = np.where(linked, group, len(linked)).min(axis=1)
+        group = group[group]
+    return group
+
+
+def _compare(weights, threshold: float):
+    """Rows come sorted by unit: texts to compare all with all, or those of one side with those of the other."""
+    def links(unit: list[tuple]) -> pa.RecordBatch:
+        node = np.array([x[0] for x in unit])
+        side = np.array([x[1] for x in unit])
+        linked = similarities([x[2] for x in unit], weights.value) >= threshold
+        if side.any():
+            linked &= side[:, None] != side
+        group = _joined(linked)
+        own = np.flatnonzero(group != np.arange(len(group)))
+        return pa.RecordBatch.from_arrays([pa.array(node[own]), pa.array(node[group[own]])], names=["a", "b"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, held = None, []
+        for batch in batches:
+            lists = batch.column("shingles")
+            bounds, codes = lists.offsets.to_numpy(), lists.values.to_numpy().view(np.uint64)
+            for i, unit in enumerate(zip(*(batch.column(c).to_pylist() for c in ("bucket", "x", "y")), strict=True)):
+                if unit != now:
+                    if len(held) > 1:
+                        yield links(held)
+                    now, held = unit, []
+                held.append((batch.column("node")[i].as_py(), batch.column("side")[i].as_py(),
+                             codes[bounds[i]:bounds[i + 1]].copy()))
+        if len(held) > 1:
+            yield links(held)
+    return compare
+
+
+def _blocks(texts: str, shingles: str):
+    """How many blocks so many texts with so many shingles need."""
+    return F.greatest(F.ceil(F.col(texts) / BLOCK), F.ceil(F.col(shingles) / BLOCK_SHINGLES), F.lit(1)).cast("int")
+
+
+def _bucket_links(members: DataFrame, texts: DataFrame, compare) -> DataFrame:
+    """Links that connect all members of common buckets which are connected.
+
+    ``members`` holds (bucket, node, size) and ``texts`` (node, shingles); ``compare`` turns the texts of
+    units (bucket, x, y) into links.
+    """
+    def compared(units: DataFrame) -> DataFrame:
+        rows = units.join(texts, "node").repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y")
+        return rows.select("bucket", "x", "y", "side", "node", "shingles").mapInArrow(compare, "a long, b long").checkpoint(eager=True)
+
+    of_bucket = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("sizes"))
+    members = members.join(of_bucket.select("bucket", _blocks("n", "sizes").alias("blocks")), "bucket").checkpoint(eager=True)
+    block = lambda draw, blocks: F.pmod(F.xxhash64("node", F.lit(draw)), F.col(blocks)).cast("int")
+    side = lambda number: F.lit(number).alias("side")
+    links = compared(members.select("bucket", "node", block(0, "blocks").alias("x"), F.lit(0).alias("y"), side(0)))
+    for draw in range(1, DRAWS + 1):
+        members = members.where("blocks > 1")
+        grouped = (members.select("bucket", "node", "size", "blocks").join(connected_components(links), "node", "left")
+                   .select("bucket", "node", "size", "blocks", F.coalesce("component", "node").alias("group")))
+        still = grouped.groupBy("bucket").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a < b").select("bucket")
+        members = grouped.join(still, "bucket", "left_semi").checkpoint(eager=True)
+        if members.isEmpty():
             return links
+        if draw < DRAWS:
+            links = links.unionByName(compared(
+                members.select("bucket", "node", block(draw, "blocks").alias("x"), F.lit(0).alias("y"), side(0))))
+
+    groups = members.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("sizes"))
+    largest = groups.groupBy("bucket").agg(F.max(F.struct("n", "group")).alias("largest"), F.sum("n").alias("all_n"),
+                                           F.sum("sizes").alias("all_sizes"))
+    outside = (groups.join(largest, "bucket").where("group <> largest.group").groupBy("bucket", "largest.group")
+               .agg(F.sum("n").alias("n"), F.sum("sizes").alias("sizes"), F.first("all_n").alias("all_n"),
+                    F.first("all_sizes").alias("all_sizes"))
+               .select("bucket", F.col("group").alias("main"), _blocks("n", "sizes").alias("few"),
+                       _blocks("all_n", "all_sizes").alias("all")))
+    members = members.select("bucket", "node", "group").join(outside, "bucket")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    stray = (members.where("group <> main").select("bucket", "node", block(0, "few").alias("x"), every("all").alias("y"), side(0)))
+    other = members.select("bucket", "node", every("few").alias("x"), block(0, "all").alias("y"), side(1))
+    return links.unionByName(compared(stray.unionByName(other)))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -266,26 +332,21 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     contents = grouped.groupBy("content").agg(F.min(F.struct("doc_id", "text_id", "bands")).alias("first"))
 
     buckets = contents.select(F.explode("first.bands").alias("bucket"), F.col("content").alias("node"))
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    shared = (buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
+              .where("n > 1").groupBy("n", "nodes").agg(F.min("bucket").alias("bucket")).select("bucket"))
     members = buckets.join(shared, "bucket", "left_semi").checkpoint(eager=True)
     wanted = contents.join(members.select(F.col("node").alias("content")).distinct(), "content", "left_semi")
-    compared = (texts.join(wanted.select("first.doc_id", "first.text_id", "content"), ["doc_id", "text_id"])
-                .dropDuplicates(["doc_id", "text_id"]).select("content", "text").checkpoint(eager=True))
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        side = lambda x: compared.select(F.col("content").alias(x), F.col("text").alias(f"text_{x}"))
-        return (pairs.join(side("a"), "a").join(side("b"), "b")
-                .mapInArrow(_verify(weights, threshold), "a long, b long, similarity double"))
+    compared = (texts.join(wanted.select("first.doc_id", "first.text_id", F.col("content").alias("node")), ["doc_id", "text_id"])
+                .dropDuplicates(["doc_id", "text_id"]).select("node", "text")
+                .mapInArrow(_text_shingles, "node long, shingles array<long>").checkpoint(eager=True))
+    sized = members.join(compared.select("node", F.size("shingles").alias("size")), "node")
 
-    links = _bucket_links(members, verified)
+    links = _bucket_links(sized, compared, _compare(weights, threshold))
     ids = contents.select("content", F.col("first.doc_id").alias("copies_id"))
-    if links is None:
-        ids = ids.withColumn("group_id", F.col("copies_id"))
-    else:
-        linked = ids.join(connected_components(links).withColumnRenamed("node", "content"), "content", "left")
-        first = linked.groupBy("component").agg(F.min("copies_id").alias("first_id"))
-        ids = (linked.join(first, "component", "left")
-               .select("content", "copies_id", F.coalesce("first_id", "copies_id").alias("group_id")))
+    linked = ids.join(connected_components(links).withColumnRenamed("node", "content"), "content", "left")
+    first = linked.groupBy("component").agg(F.min("copies_id").alias("first_id"))
+    ids = (linked.join(first, "component", "left")
+           .select("content", "copies_id", F.coalesce("first_id", "copies_id").alias("group_id")))
     own = F.col("doc_id")
     return (signed.join(ids, "content", "left")
             .select("doc_id", "text_id",

@@ -102,3 +102,22 @@ def test_samples_agree_as_often_as_texts_are_similar():
 
 def test_empty_table(spark):
     assert md.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_similarities_match_a_plain_count():
+    rng = np.random.default_rng(5)
+    weights = md.ShingleWeights(np.arange(0, 40, 2, dtype=np.uint64), rng.uniform(1, 2, 20))
+    for n, kinds in ((2, 30), (25, 60), (40, 9000)):
+        texts = [np.sort(rng.integers(0, kinds, rng.integers(1, 400)).astype(np.uint64)) for _ in range(n)]
+        bags = [Counter(t.tolist()) for t in texts]
+        weight = {c: weights.of(np.array([c], np.uint64))[0] for b in bags for c in b}
+        total = lambda bag: sum(weight[c] * k for c, k in bag.items())
+        want = [[total(a & b) / total(a | b) for b in bags] for a in bags]
+        got = md.similarities(texts, weights)
+        apart = ~np.eye(n, dtype=bool)
+        assert np.allclose(got[apart], np.array(want)[apart])
+
+
+def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(md, "BLOCK", 7)
+    test_groups_match_all_pairs(spark)
