@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -46,8 +47,9 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.flat, self.bounds = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        # hashes of known words in order, the number of each, and by number their ids in one array
+        self.known, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.flat, self.bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -74,20 +76,21 @@ class WordEncoder:
             self._forget()
         hashes, example, part = np.unique(span_hashes(_BYTE_CODES[words.data], starts, ends),
                                           return_index=True, return_inverse=True)
-        place = np.fromiter((self.known.get(h, -1) for h in hashes.tolist()), np.int64, len(hashes))
-        new = np.flatnonzero(place < 0)
+        at = np.searchsorted(self.known, hashes)
+        old = np.append(self.known, np.uint64(0))[at] == hashes
+        old[at == len(self.known)] = False
+        new = np.flatnonzero(~old)
         if len(new):
             data = words.data.tobytes()
             found = self._encode([data[a:b].decode() for a, b in
                                   zip(starts[example[new]].tolist(), ends[example[new]].tolist(), strict=True)])
-            place[new] = len(self.known) + np.arange(len(new))
-            self.known.update(zip(hashes[new].tolist(), place[new].tolist(), strict=True))
-            self.flat.append(np.concatenate([np.array(x, np.int32) for x in found]))
-            self.bounds.append(self.bounds[-1][-1] + np.cumsum([len(x) for x in found]))
-            if len(self.flat) > 16:
-                self.flat, self.bounds = [np.concatenate(self.flat)], [np.concatenate(self.bounds)]
-        flat, bounds = np.concatenate(self.flat), np.concatenate(self.bounds)
-        where = place[part]
+            self.number = np.insert(self.number, at[new], len(self.known) + np.arange(len(new)))
+            self.known = np.insert(self.known, at[new], hashes[new])
+            size = np.fromiter(map(len, found), np.int64, len(found))
+            self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(found), np.int32, size.sum()))
+            self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum(size))
+            at = np.searchsorted(self.known, hashes)
+        flat, bounds, where = self.flat, self.bounds, self.number[at][part]
         begin, count = bounds[where], bounds[where + 1] - bounds[where]
         total = np.cumsum(count)
         ids = flat[np.arange(count.sum()) + np.repeat(begin - (total - count), count)]
