@@ -39,6 +39,14 @@ class ItemIndex:
         row = words.row[at]
         self.ids = ids
         self.shingles = [np.unique(shingles[row == i]) for i in range(len(ids))]
+        # an item of fewer words than a shingle is one of its own length, looked up as it is
+        self.short = {}
+        count = np.diff(words.row_starts)
+        for size in np.unique(count[(count > 0) & (count < SHINGLE)]).tolist():
+            codes, at = words.shingles(size)
+            own = np.flatnonzero(count[words.row[at]] == size)
+            own = own[np.argsort(codes[own])]
+            self.short[size] = codes[own], words.row[at[own]]
         levels: dict[int, list[int]] = {}
         for i, own in enumerate(self.shingles):
             if len(own):  # level: items of up to 2 ** level places
@@ -78,17 +86,30 @@ class ItemIndex:
                             yield int(hit) * block, min(len(shingles), (int(hit) + 3) * block), int(item)
 
 
+    def short_items(self, words: Words, hashes: np.ndarray) -> set[tuple[int, int]]:
+        """(row, item) of the short items that the texts hold."""
+        found = set()
+        for size, (known, items) in self.short.items():
+            codes, at = words.shingles(size, hashes)
+            first, last = np.searchsorted(known, codes), np.searchsorted(known, codes, "right")
+            hits = np.flatnonzero(last > first)
+            found |= {(row, int(item)) for row, a, b in np.unique(
+                np.stack([words.row[at[hits]], first[hits], last[hits]], axis=1), axis=0).tolist() for item in items[a:b]}
+        return found
+
+
 def _search(index, threshold: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = index.value
         for piece in pieces(batches):
             words = Words(piece.column("text"), LETTERS, lower=True)
-            shingles, at = words.shingles(SHINGLE)
+            hashes = words.hashes()
+            shingles, at = words.shingles(SHINGLE, hashes)
             row = words.row[at]
             row_starts = np.searchsorted(row, np.arange(len(piece) + 1))
             pairs = {(int(r), item) for first, end, item in items.candidates(shingles)
                      for r in range(row[first], row[end - 1] + 1)}
-            out = []
+            out = [(r, items.ids[item], 1.0) for r, item in sorted(items.short_items(words, hashes))]
             for r, item in sorted(pairs):
                 own = items.shingles[item]
                 share = np.isin(own, shingles[row_starts[r]:row_starts[r + 1]]).mean()
@@ -106,9 +127,10 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -
     """(doc_id, text_id, item_id, containment): a row for each document and item found in it.
 
     ``containment`` is the share of the item's distinct shingles that the document holds, at least
-    ``threshold``.  Case and punctuation don't count.  ``docs`` needs ``doc_id`` and ``text``,
-    ``items`` needs ``item_id`` and ``text``; other columns are ignored.  Texts of fewer than five
-    words, empty or NULL, hold no shingle and match nothing.  Rows without an id are judged like
+    ``threshold``.  An item of one to four words is found where a document holds all of them in a row.
+    Case and punctuation don't count.  ``docs`` needs ``doc_id`` and ``text``,
+    ``items`` needs ``item_id`` and ``text``; other columns are ignored.  Texts without
+    words, empty or NULL, match nothing.  Rows without an id are judged like
     others.  ``text_id`` is a digest that tells rows with a common ``doc_id`` apart.
     """
     spark = docs.sparkSession

@@ -8,9 +8,20 @@ import pytest
 from casepanel.llm import decontamination as dc
 
 
+def split_words(text):
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
 def shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[k:k + 5]) for k in range(len(words) - 4)}
+    """All word sequences of a text up to five words long."""
+    words = split_words(text)
+    return {tuple(words[k:k + n]) for n in range(1, 6) for k in range(len(words) - n + 1)}
+
+
+def item_shingles(text):
+    """Those of five words, or the whole text if it is shorter."""
+    n = min(5, len(split_words(text)))
+    return {s for s in shingles(text) if len(s) == n}
 
 
 def made_up():
@@ -18,7 +29,7 @@ def made_up():
     word = lambda: f"w{rng.randrange(900)}ß"
     items = [(i, " ".join(word() for _ in range(n))) for i, n in
              enumerate([5, 6, 7, 9, 12, 13, 15, 20, 21, 30, 36, 37, 50, 60, 68, 69, 90, 150, 260] * 3)]
-    items += [(900, None), (901, ""), (902, "only four words here"), (None, " ".join(word() for _ in range(25))), items[3]]
+    items += [(900, None), (901, ""), (902, "only four words here"), (903, "Tiny item!"), (904, "tiny  item"), (905, "solo"), (None, " ".join(word() for _ in range(25))), items[3]]
     docs = []
     for i in range(300):
         text = [word() for _ in range(rng.choice([0, 3, 40, 300, 2500]))]
@@ -36,7 +47,7 @@ def made_up():
 def test_leaks_match_all_pairs(spark, monkeypatch, block_chars):
     monkeypatch.setattr(dc, "BLOCK_CHARS", block_chars)
     docs, items = made_up()
-    bags = {i: shingles(t) for i, t in items}
+    bags = {i: item_shingles(t) for i, t in items}
     want = sorted(((d, i, round(len(bag & own) / len(bag), 9)) for d, t in docs for own in [shingles(t)]
                    for i, bag in bags.items() if bag and len(bag & own) >= 0.8 * len(bag)), key=str)
     frame = spark.createDataFrame([(d, t, 1) for d, t in docs], "doc_id long, text string, item_id int")
