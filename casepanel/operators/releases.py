@@ -69,3 +69,23 @@ def nowcast(reports: DataFrame, as_of: dt.date, window: int = 28) -> DataFrame:
     return days.join(growth, "delay_days", "left").select(
         "date", "delay_days", "known_confirmed", (F.col("known_confirmed") * F.col("growth")).alias("estimated_confirmed"),
         "final_confirmed")
+
+
+def value_history(reports: DataFrame) -> DataFrame:
+    """One row per period in which a date and country kept one current value.
+
+    ``valid_to`` is the start of the next period, NULL for the last.  Of reports that arrived at the same
+    moment the largest counts; one that repeats the current value begins no period.
+    """
+    arrived = valid_reports(reports).groupBy("date", "country", "reported_at").agg(F.max("confirmed").alias("confirmed"))
+    in_order = Window.partitionBy("date", "country").orderBy("reported_at")
+    begun = arrived.withColumn("before", F.lag("confirmed").over(in_order)).where("before IS NULL OR before <> confirmed")
+    return begun.select("date", "country", "confirmed", F.col("reported_at").alias("valid_from"),
+                        F.lead("reported_at").over(in_order).alias("valid_to"))
+
+
+def cases_known_at(history: DataFrame, moment: dt.datetime) -> DataFrame:
+    """The case table (date, country, confirmed) as it was at ``moment``."""
+    then = F.lit(moment).cast("timestamp_ntz")
+    return (history.where((F.col("valid_from") <= then) & (F.col("valid_to").isNull() | (F.col("valid_to") > then)))
+            .select("date", "country", "confirmed"))

@@ -31,6 +31,19 @@ def _report_panel(spark: SparkSession, data_dir: str, with_tests: bool = True) -
                                  with_tests=with_tests)
 
 
+def _country_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel for reports that read nothing daily but totals: one row per country and match, no date.
+
+    Cases are summed per country before attributes are joined, so the joins meet as many rows as there
+    are countries, not days.
+    """
+    s = read_sources(spark, data_dir)
+    totals = (case_ops.current_cases(s["daily_cases"]).groupBy("country").agg(F.sum("confirmed").alias("confirmed"))
+              .withColumn("date", F.lit(None).cast("date")))
+    return panel_ops.assemble_panel(totals, s["daily_tests"], s["country_lookup"], s["countries"], s["economies"],
+                                    s["life_expectancy"], s["religions"], s["weather"], with_religion=False, with_tests=False)
+
+
 def store_built_panel(panel: DataFrame, path: str) -> DataFrame:
     """Write the panel as a new table (never over an existing one) and read it back."""
     write_new_table(panel, path, sort_by=PANEL_SORT)
@@ -55,15 +68,15 @@ def report_totals_per_million(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_total_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.total_cases(_report_panel(spark, data_dir, with_tests=False))
+    return reports.total_cases(_country_panel(spark, data_dir))
 
 
 def report_affected_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.affected_rank(_report_panel(spark, data_dir, with_tests=False))
+    return reports.affected_rank(_country_panel(spark, data_dir))
 
 
 def report_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_countries(_report_panel(spark, data_dir, with_tests=False), 10)
+    return reports.top_countries(_country_panel(spark, data_dir), 10)
 
 
 def report_daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,15 +84,15 @@ def report_daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_world_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.world_share(_report_panel(spark, data_dir, with_tests=False))
+    return reports.world_share(_country_panel(spark, data_dir))
 
 
 def report_cases_vs_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cases_vs_density(_report_panel(spark, data_dir, with_tests=False))
+    return reports.cases_vs_density(_country_panel(spark, data_dir))
 
 
 def report_cases_vs_development(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cases_vs_development(_report_panel(spark, data_dir, with_tests=False))
+    return reports.cases_vs_development(_country_panel(spark, data_dir))
 
 
 def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from casepanel.operators import case_store, naming, releases, reports
 from casepanel.operators import cases as case_ops
 from casepanel.operators.analysis_panel import analysis_panel as join_analysis_panel
+from casepanel.operators.country_years import country_years
 from casepanel.plans.panel import build_panel, store_built_panel
 from casepanel.session import new_location
 from casepanel.sources import read_source, read_sources
@@ -89,3 +90,23 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_location(spark, "published")
     panel = store_built_panel(build_panel(spark, data_dir), f"{folder}/panel")
     return publish_from(panel, folder)
+
+
+def case_value_history(spark: SparkSession, data_dir: str, moment: dt.datetime = dt.datetime(2021, 1, 1)) -> DataFrame:
+    """Every value that a day's count has had, with the period in which it was current.
+
+    The case table of ``moment`` is read back from the stored history and stored beside it.
+    """
+    log, out = read_source(spark, data_dir, "daily_cases"), new_location(spark, "value_history")
+    case_store.quarantine_reports(log, f"{out}/quarantine", "initial")
+    write_new_table(releases.value_history(log), f"{out}/history", sort_by=["date", "country"])
+    history = spark.read.parquet(f"{out}/history")
+    write_new_table(releases.cases_known_at(history, moment), f"{out}/known_at_{moment:%Y%m%dT%H%M%S}")
+    return history
+
+
+def country_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Economy, life expectancy and case totals of each country and year."""
+    s = read_sources(spark, data_dir, ["daily_cases", "country_lookup", "countries", "economies", "life_expectancy"])
+    return country_years(case_ops.current_cases(s["daily_cases"]), s["country_lookup"], s["countries"], s["economies"],
+                         s["life_expectancy"])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casepanel.operators import analytics, backtest, naming, releases
+from casepanel.operators.cases import current_cases
 from casepanel.operators.fixed_effects import two_way_regression
 from casepanel.plans import analytics as analytics_jobs
 from casepanel.plans import panel as panel_jobs
@@ -109,6 +110,28 @@ def test_later_reports_change_only_what_became_known(spark, small_dir):
     assert then.where("known_confirmed <> final_confirmed").count() == 0
 
 
+def test_past_case_tables_come_back_from_the_history(spark, small_dir):
+    log = spark.read.parquet(f"{small_dir}/daily_cases.parquet")
+    history = releases.value_history(log.unionByName(log)).cache()
+    for moment in (dt.datetime(2020, 7, 1, 9), dt.datetime(2021, 1, 15), dt.datetime(2030, 1, 1)):
+        known = current_cases(log.where(F.col("reported_at") <= F.lit(moment).cast("timestamp_ntz")))
+        want = known.select("date", "country", "confirmed").collect()
+        assert want and sorted(want) == sorted(releases.cases_known_at(history, moment).collect())
+
+
+def test_country_reports_sum_before_they_join(spark, small_dir):
+    """The daily rows are aggregated below every join with attributes."""
+    plan = panel_jobs.report_cases_vs_development(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    daily = next(i for i, line in enumerate(lines) if "reported_at" in line and "Relation" in line)
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    above, level = [], depth(lines[daily])
+    for line in reversed(lines[:daily]):
+        if depth(line) < level:
+            above, level = [*above, line.strip(" :+-").split(" ")[0]], depth(line)
+    assert above.index("Join") > [i for i, x in enumerate(above) if x == "Aggregate"][1]
+
+
 def test_reports_come_from_the_stored_panel(spark, small_dir, tmp_path):
     panel = store_built_panel(build_panel(spark, small_dir), f"{tmp_path}/panel")
     listed = {r.report: (r.rows, r.countries) for r in jobs.publish_from(panel, str(tmp_path)).collect()}
