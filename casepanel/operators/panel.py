@@ -7,8 +7,7 @@ confirmed.
 
 Plan shape, chosen for large inputs:
 
-* the current cases leave their aggregate hash-partitioned on (date, country); the test series
-  is partitioned the same way, so the test join reuses both partitionings;
+* the test series is hash-partitioned on (date, country) once, for its distinct step and its join;
 * the country-level dimensions are combined first into one table keyed by case name, so the
   fact rows meet them in a single join;
 * the four weather measures come from one fused aggregate and join on (date, capital);

@@ -14,7 +14,7 @@ def _key_issues(df: DataFrame, source: str, keys: list[str]) -> DataFrame:
     key_text = F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
     return (df.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_distinct(F.to_json(F.struct(*df.columns))).alias("distinct_rows"))
+                 F.count_distinct(F.struct(*df.columns)).alias("distinct_rows"))
             .where(F.col("rows") >= 2)
             .select(F.lit(source).alias("source"), key_text.alias("key_value"), "rows",
                     F.col("distinct_rows").cast("bigint")))

@@ -112,7 +112,7 @@ def duplicate_readings(weather: DataFrame) -> DataFrame:
     return (weather.where(F.col("city").isNotNull())
             .groupBy("date", "time", "city")
             .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_distinct(F.to_json(F.array(reading))).alias("distinct_readings"))
+                 F.count_distinct(reading).alias("distinct_readings"))
             .where(F.col("rows") >= 2)
             .select("date", "time", "city", "rows", F.col("distinct_readings").cast("bigint")))
 
