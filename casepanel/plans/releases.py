@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casepanel.operators import case_store, naming, releases, reports
+from casepanel.operators import case_store, naming, rate_model, releases, reports
 from casepanel.operators import cases as case_ops
 from casepanel.operators.analysis_panel import analysis_panel as join_analysis_panel
 from casepanel.operators.country_years import country_years
@@ -110,3 +111,24 @@ def country_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     s = read_sources(spark, data_dir, ["daily_cases", "country_lookup", "countries", "economies", "life_expectancy"])
     return country_years(case_ops.current_cases(s["daily_cases"]), s["country_lookup"], s["countries"], s["economies"],
                          s["life_expectancy"])
+
+
+def case_rate_model(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2021, 3, 31)) -> DataFrame:
+    """Next week's case rates as predicted, as last week's repeat, and as they became, from ``cutoff`` on.
+
+    The model is learned from the panel up to ``cutoff``, stored, and read back to predict.  The predictions
+    and the mean absolute errors of both guesses are stored beside it.
+    """
+    out = new_location(spark, "rate_model")
+    write_new_table(analysis_panel(spark, data_dir), f"{out}/panel")
+    panel = spark.read.parquet(f"{out}/panel")
+    past = rate_model.weekly_rates(panel.where(F.col("date") <= cutoff))
+    model = None
+    if not past.isEmpty():
+        rate_model.fit_rate_model(past).save(f"{out}/model")
+        model = PipelineModel.load(f"{out}/model")
+    later = rate_model.weekly_rates(panel).where(F.col("date") >= cutoff)
+    write_new_table(rate_model.predicted_rates(model, later), f"{out}/predictions")
+    predictions = spark.read.parquet(f"{out}/predictions")
+    write_new_table(rate_model.mean_errors(predictions), f"{out}/errors")
+    return predictions

@@ -23,7 +23,7 @@ from casepanel.operators import case_store, weather
 from casepanel.operators.cases import valid_reports
 from casepanel.sources import read_source_stream
 from casepanel.sources.schemas import WEATHER
-from casepanel.sources.versions import latest_version, read_versions, write_version
+from casepanel.sources.versions import compact, latest_version, read_versions, write_version
 
 WORLD_TOTALS = "date date, world_confirmed bigint, countries bigint"
 CITY_DAYS = "date date, city string, avg_temp double, max_gust double, hours_rain bigint, humidity double"
@@ -52,6 +52,7 @@ def start_case_stream(spark: SparkSession, source_path: str, table_path: str,
                 days = valid_reports(batch).select("date").distinct()
                 current = case_store.read_case_table(spark, table_path).join(days, "date", "left_semi")
                 write_version(world_totals_of(current), totals_path)
+                compact(spark, totals_path, lambda: read_world_totals(spark, totals_path))
         finally:
             batch.unpersist()
 
@@ -79,9 +80,11 @@ def start_weather_stream(spark: SparkSession, source_path: str, readings_path: s
         rows = batch.where(F.col("city").isNotNull()).persist()
         try:
             write_version(rows, readings_path)
+            compact(spark, readings_path, lambda: read_versions(spark, readings_path, WEATHER).drop("version").distinct())
             touched = rows.select("date", "city").distinct()
             stored = read_versions(spark, readings_path, WEATHER).drop("version")
             write_version(weather.city_day_weather(stored.join(touched, ["date", "city"], "left_semi")), output_path)
+            compact(spark, output_path, lambda: read_city_day_weather(spark, output_path))
         finally:
             rows.unpersist()
 
