@@ -103,6 +103,13 @@ def test_stored_panel_files_are_sorted_and_disjoint(spark, small_dir):
         assert prev_hi <= lo
 
 
+def test_panel_is_sorted_before_its_rows_are_repeated(spark, small_dir):
+    """One row per day and country moves to its place in the order, not one per test kind and religion."""
+    plan = panel.build_panel(spark, small_dir, in_order=True)._jdf.queryExecution().optimizedPlan().toString()
+    steps = [plan.index(step) for step in ("explode(shares", "explode(tests", "Sort [date", "RepartitionByExpression [date")]
+    assert steps == sorted(steps)
+
+
 def test_world_share_is_one_row(spark, small_dir):
     """The two world totals are one-row aggregates, so ranking them always gives 1 and the job
     combines them in a single global aggregate instead of ranking and joining."""
