@@ -75,5 +75,16 @@ def test_conflicting_counts_of_an_unknown_kind_are_flagged(spark):
     assert {r.entity: r.f for r in flags} == {None: [True], "x": [False]}
 
 
+def test_changed_keys_leave_the_panel_without_moving_it(spark):
+    day, next_day = dt.date(2020, 5, 1), dt.date(2020, 5, 2)
+    rows = [(day, "A", "x"), (day, "A", "y"), (next_day, "A", "x"), (day, "B", None), (day, "B", None)]
+    panel = spark.createDataFrame(rows, "date date, country string, entity string")
+    keys = spark.createDataFrame([(day, "A"), (next_day, "B")], "date date, country string")
+    kept = refresh.without_keys(panel, keys)
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, rows[2:]))
+    # the only shuffle is that of the keys
+    assert kept._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
+
+
 def test_empty_table(spark, tmp_path):
     assert read_versions(spark, str(tmp_path / "none"), REPORTS).count() == 0
