@@ -77,16 +77,13 @@ def start_weather_stream(spark: SparkSession, source_path: str, readings_path: s
     recomputed from all its stored readings and replace the previous ones.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("city").isNotNull()).persist()
-        try:
-            write_version(rows, readings_path)
-            compact(spark, readings_path, lambda: read_versions(spark, readings_path, WEATHER).drop("version").distinct())
-            touched = rows.select("date", "city").distinct()
-            stored = read_versions(spark, readings_path, WEATHER).drop("version")
-            write_version(weather.city_day_weather(stored.join(touched, ["date", "city"], "left_semi")), output_path)
-            compact(spark, output_path, lambda: read_city_day_weather(spark, output_path))
-        finally:
-            rows.unpersist()
+        rows = batch.where(F.col("city").isNotNull())
+        write_version(rows, readings_path)
+        compact(spark, readings_path, lambda: read_versions(spark, readings_path, WEATHER).drop("version").distinct())
+        touched = rows.select("date", "city").distinct()
+        stored = read_versions(spark, readings_path, WEATHER).drop("version")
+        write_version(weather.city_day_weather(stored, only=touched), output_path)
+        compact(spark, output_path, lambda: read_city_day_weather(spark, output_path))
 
     stream = read_source_stream(spark, source_path, "weather", max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)

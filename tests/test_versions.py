@@ -6,12 +6,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from casepanel.operators import case_store, cases, testing
+from casepanel.operators import case_store, cases, testing, weather
 from casepanel.plans import panel as panel_jobs
 from casepanel.plans import refresh
 from casepanel.plans.cases import merge_in_daily_batches
 from casepanel.sources import read_source, read_sources
-from casepanel.sources.versions import additions, read_versions, write_version
+from casepanel.sources.versions import additions, latest_version, read_versions, write_version
 
 REPORTS = "date date, country string, confirmed bigint, reported_at timestamp_ntz"
 
@@ -42,6 +42,24 @@ def test_stopped_write_loses_nothing(spark, tmp_path, monkeypatch):
     assert additions(spark, path) < 3
 
 
+def test_many_additions_are_read_in_few_tasks(spark, tmp_path):
+    path = str(tmp_path / "days")
+    for i in range(1, 41):
+        write_version(spark.createDataFrame([(1, i if i < 40 else None), (i, 0)], "k int, v int").coalesce(1), path)
+    rows = read_versions(spark, path, "k int, v int")
+    assert rows.rdd.getNumPartitions() < 40
+    assert {r.version for r in rows.collect()} == set(range(1, 41))
+    latest = {r.k: r.v for r in latest_version(rows.where("k <> v OR v IS NULL OR k > 1"), ["k"]).collect()}
+    assert latest[1] is None and latest[7] == 0 and len(latest) == 40
+
+
+def test_measures_of_listed_days_only(spark, small_dir):
+    readings = read_source(spark, small_dir, "weather")
+    every = weather.city_day_weather(readings)
+    listed = every.select("date", "city").where("dayofmonth(date) = 5")
+    assert same(weather.city_day_weather(readings, only=listed), every.join(listed, ["date", "city"], "left_semi"))
+
+
 @pytest.mark.parametrize("cutoff", ["2019-01-01 00:00:00", "2030-01-01 00:00:00"])
 def test_cutoffs_outside_the_reports(spark, small_dir, tmp_path, cutoff):
     reports = read_source(spark, small_dir, "daily_cases").where("country LIKE 'A%'")
