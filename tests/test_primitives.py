@@ -103,6 +103,12 @@ def test_stored_panel_files_are_sorted_and_disjoint(spark, small_dir):
         assert prev_hi <= lo
 
 
+def test_stored_panel_is_tightly_compressed(spark, small_dir):
+    files = _stored_files(panel.store_panel(spark, small_dir))
+    codecs = {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files if pq.ParquetFile(f).metadata.num_rows}
+    assert codecs == {"ZSTD"}
+
+
 def test_panel_is_sorted_before_its_rows_are_repeated(spark, small_dir):
     """One row per day and country moves to its place in the order, not one per test kind and religion."""
     plan = panel.build_panel(spark, small_dir, in_order=True)._jdf.queryExecution().optimizedPlan().toString()
