@@ -42,6 +42,16 @@ def test_stopped_write_loses_nothing(spark, tmp_path, monkeypatch):
     assert additions(spark, path) < 3
 
 
+def test_merging_additions_leaves_the_base_as_it_is(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(case_store, "COMPACT_AFTER", 2)
+    path, reports = str(tmp_path / "cases"), [report(d, "A", d, 10 + d) for d in range(1, 7)]
+    case_store.write_case_table(spark.createDataFrame(reports[:1], REPORTS), path)
+    for r in reports[1:]:
+        case_store.upsert_case_table(spark, path, spark.createDataFrame([r, r], REPORTS))
+    assert sum(name.endswith("-base") for name in os.listdir(path)) == 1 and additions(spark, path) < 2
+    assert same(case_store.read_case_table(spark, path), spark.createDataFrame(reports, REPORTS))
+
+
 def test_many_additions_are_read_in_few_tasks(spark, tmp_path):
     path = str(tmp_path / "days")
     for i in range(1, 41):
