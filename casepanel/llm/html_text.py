@@ -4,7 +4,8 @@ Pages of one host share a layout.  Each page's DOM tree is reduced to its outlin
 one shape count once.  Equal outlines are one layout.  Some pages of each host also serve as patterns, and
 other outlines are aligned with the most similar one by simple tree matching, so that rare variants of a
 layout are judged together.  Texts that many different articles share at one node belong to the template
-and are left out, if they make up most of what stands at that node; nodes that vary are content.  What
+and are left out, if they make up most of what stands at that node; nodes that vary are content.  Within
+what the markup names as the article, headings and labels stay, since articles of one kind share them.  What
 the markup itself calls a menu, header, footer, sidebar, notice, advert, form or comment is never
 content, however much it varies.
 """
@@ -39,6 +40,8 @@ SKIPPED = frozenset("head script style noscript template svg math iframe object
                     "textarea nav footer aside dialog menu".split())
 BLOCKS = frozenset("html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table caption "
                    "thead tbody tfoot tr td th figure figcaption header hgroup address details summary hr center".split())
+#: These name what follows them.
+LABELS = frozenset("h1 h2 h3 h4 h5 h6 dt th caption summary".split())
 #: An opening tag ends an open element of the second kind, unless one of the third stands between.
 ENDS = ({tag: (frozenset("p"), frozenset("table td th button".split())) for tag in BLOCKS - set("html body td th tr tbody thead tfoot caption".split())}
         | {"li": (frozenset("li"), frozenset("ul ol".split())), "tr": (frozenset("tr td th".split()), frozenset("table"  .split())),
@@ -209,9 +212,9 @@ def _marks(blocks: list[tuple[int, str]], nodes: dict[int, int] | None) -> dict[
 def text_blocks(root: Node) -> list[tuple[int, str]]:
     """The texts of the block elements in page order, each with its node in the outline.
 
-    White space in a block becomes one space.  If the page names its article, only that counts, and all
-    of it: it has node -1, so that no part is taken for template.  So does what stands below a block that
-    the outline cuts short.
+    White space in a block becomes one space.  If the page names its article, only that counts.  Node -1
+    marks what is never taken for template: the article's headings and labels, and what stands below a
+    block that the outline cuts short.
     """
     out, parts, now = [], [], [0, False]
 
@@ -261,6 +264,8 @@ def text_blocks(root: Node) -> list[tuple[int, str]]:
         block = here.tag in BLOCKS
         if block:
             flush()
+            if here.article and here.tag in LABELS:
+                place = -1
             before, now[:] = list(now), [place, here.article]
             todo.append((None, before))
         next_place, last, size = place + 1, None, 0
@@ -276,7 +281,7 @@ def text_blocks(root: Node) -> list[tuple[int, str]]:
         todo += reversed(below)
     flush()
     named = any(article for _, article, _ in out)
-    return [(-1 if named else node, text) for node, article, text in out if article or not named]
+    return [(node, text) for node, article, text in out if article or not named]
 
 
 BLOCK = "struct<text:string,own:long,near:long>"

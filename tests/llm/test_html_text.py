@@ -79,6 +79,13 @@ def test_headings_that_all_articles_share_stay(spark):
         i: f"Dish {i}\nIngredients\n{i} eggs\nMethod\nStir {i}" for i in range(20)}
 
 
+def test_template_within_a_named_article_is_left_out(spark):
+    page = "<article><h1>Dish {0}</h1><p>Cook with us every day</p><h2>Method</h2><p>Stir {0}</p><table><tr><th><p>Time<td>{0} h</table></article>"
+    rows = [(i, f"http://food.example/{i}", page.format(i)) for i in range(20)]
+    got = ht.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Dish {i}\nMethod\nStir {i}\nTime\n{i} h" for i in range(20)}
+
+
 def test_children_of_a_long_block_have_no_node():
     blocks = ht.text_blocks(ht.parse("<div>" + "<p>w</p><h2>v</h2>" * 150 + "</div><h3>End</h3>"))
     assert {node for node, text in blocks if text != "End"} == {-1} and blocks[-1] == (2, "End")
