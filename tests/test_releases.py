@@ -87,6 +87,13 @@ def test_no_near_name_is_overlooked(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_name_search_is_spread_over_tasks(spark):
+    # a small table of names makes many pieces, so these must not be broadcast by the size of the table
+    names = spark.range(20).selectExpr("'s' AS source", "concat('name ', id) AS name")
+    plan = naming.near_names(names, names)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_release_history_by_hand(spark):
     log = report_log(spark, [(1, "A", 10, 0), (2, "A", 5, 0), (2, "A", 5, 0), (1, "A", 12, 40), (20, "A", 3, 20),
                              (2, "A", 4, 70), (2, "A", 6, 71), (1, "B", 1, 65)])
